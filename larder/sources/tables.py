@@ -53,3 +53,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
+
+
+_SIMPLE_TYPES = {
+    "string": "StringType", "long": "LongType", "int": "IntegerType", "double": "DoubleType",
+    "date": "DateType", "timestamp": "TimestampType", "boolean": "BooleanType",
+}
+
+
+def flat_schema(ddl: str):
+    """A StructType from ``"name type, ..."`` with simple types, built without a session."""
+    from pyspark.sql import types as T
+    fields = []
+    for part in ddl.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, getattr(T, _SIMPLE_TYPES[typ])(), True))
+    return T.StructType(fields)
