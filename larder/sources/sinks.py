@@ -138,7 +138,7 @@ class BatchLog:
     def read(self) -> DataFrame:
         """All logged rows, with the batch number in column ``batch``."""
         names = [n for n in fs.list_names(self.spark, self.root) if n.startswith("batch=")]
-        full = StructType(self.schema.fields).add("batch", "long")
+        full = StructType(list(self.schema.fields)).add("batch", "long")
         if not names:
             return self.spark.createDataFrame([], full)
         df = _read(self.spark, self.root, None)
