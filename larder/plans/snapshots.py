@@ -302,19 +302,17 @@ def store_missing_days(hist: DayHistory, rows: DataFrame) -> list[str]:
     spark = hist.spark
     stored = [n.split("=", 1)[1] for n in fs.list_names(spark, hist.root) if n.startswith("day=")]
     todo = rows.where(~F.col("day").cast("string").isin(stored)) if stored else rows
+    # one folder per day: spread the days over all cores so the files are written in parallel
+    todo = todo.repartition(spark.sparkContext.defaultParallelism, "day")
     staging = f"{hist.root}/_incoming/backfill-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
     publish_once(todo, staging, partition_by=["day"])
     moved = []
-    fsys, _ = fs._fs_and_path(spark, hist.root)
+    fsys, root = fs._fs_and_path(spark, hist.root)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for name in fs.list_names(spark, staging):
         if not name.startswith("day="):
             continue
-        day = name.split("=", 1)[1]
-        target = hist.day_path(day)
-        if fs.exists(spark, target):
-            continue
-        _, src = fs._fs_and_path(spark, f"{staging}/{name}")
-        _, dst = fs._fs_and_path(spark, target)
-        if fsys.rename(src, dst):
-            moved.append(day)
+        dst = path(root, name)
+        if not fsys.exists(dst) and fsys.rename(path(f"{staging}/{name}"), dst):
+            moved.append(name.split("=", 1)[1])
     return moved
