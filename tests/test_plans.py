@@ -1,7 +1,8 @@
 """Physical-plan checks: work stays in the JVM, scans read only what they use.
 
 Each batch job is planned over the small odd table set and its formatted plan
-is inspected. The recommender is left out: ALS numbers its ids through an RDD.
+is inspected. The recommender is left out: its plan exists only after a model
+is fitted.
 """
 
 import contextlib
