@@ -95,6 +95,31 @@ def urgent_order_report(customer: DataFrame, orders: DataFrame, lineitem: DataFr
     return report.orderBy(F.desc_nulls_last("last_order_date"), F.asc("customer_key")).limit(limit)
 
 
+# Lower edges of the spend tiers, in order-price units; the last tier is open.
+SPEND_TIERS = [0, 500_000, 1_000_000, 2_000_000, 4_000_000]
+
+
+def customer_spend_tiers(customer: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per normalized market segment and spend tier: customers and their total spend.
+
+    A customer's spend is the sum of its order prices (NULL prices ignored);
+    customers without orders spend 0. Orders are summed per customer key
+    before the join, so a customer with very many orders is one row.
+    """
+    spend = (orders.where(F.col("o_custkey").isNotNull())
+             .groupBy(F.col("o_custkey").alias("customer_key"))
+             .agg(F.sum(F.col("o_totalprice").cast(MONEY)).alias("_spend")))
+    customers = customer.select(F.col("c_custkey").alias("customer_key"),
+                                _norm("c_mktsegment").alias("segment")).distinct()
+    total = F.coalesce(F.col("_spend"), F.lit(0).cast(MONEY))
+    tier = F.lit(SPEND_TIERS[0])
+    for start in SPEND_TIERS[1:]:
+        tier = F.when(total >= start, F.lit(start)).otherwise(tier)
+    return (customers.join(spend, "customer_key", "left")
+            .groupBy("segment", tier.cast("long").alias("tier_start"))
+            .agg(F.count("*").alias("num_customers"), F.sum(total).alias("total_spend")))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -119,3 +144,7 @@ def customer_urgent_top_orders_job(spark: SparkSession, tables_dir: str) -> Data
 def customer_top_line_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     customer, orders, lineitem = _tables(spark, tables_dir, "customer", "orders", "lineitem")
     return top_line_items(urgent_orders(customer, orders), lineitem)
+
+
+def customer_order_spend_tiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_spend_tiers(*_tables(spark, tables_dir, "customer", "orders"))

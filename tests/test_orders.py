@@ -11,6 +11,7 @@ JOBS = {
     "urgent_order_report_as_written": orders.urgent_order_report_as_written_job,
     "customer_urgent_top_orders": orders.customer_urgent_top_orders_job,
     "customer_top_line_items": orders.customer_top_line_items_job,
+    "customer_order_spend_tiers": orders.customer_order_spend_tiers_job,
 }
 
 
@@ -62,3 +63,21 @@ def test_top_k_plans_with_group_limit(spark):
     plan = orders.urgent_order_report_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_spend_tiers_by_hand(spark):
+    customer = spark.createDataFrame(
+        [(1, " Automobile"), (1, "AUTOMOBILE "), (2, "automobile"), (3, None), (4, "building")],
+        "c_custkey long, c_mktsegment string")
+    d = dt.datetime(2024, 1, 1)
+    order_rows = [(10, 1, 400000.0), (11, 1, 100000.0), (12, 2, None), (13, 3, 5000000.0),
+                  (14, None, 9.0), (15, 99, 7.0)]
+    orders_df = spark.createDataFrame(
+        [(k, c, "O", p, d, "5-LOW") for k, c, p in order_rows],
+        "o_orderkey long, o_custkey long, o_orderstatus string, o_totalprice double, "
+        "o_orderdate timestamp, o_orderpriority string")
+    out = {(r.segment, r.tier_start): (r.num_customers, float(r.total_spend))
+           for r in orders.customer_spend_tiers(customer, orders_df).collect()}
+    # customer 1 spends exactly 500000 (tier edge), customer 2 only a NULL price
+    assert out == {("automobile", 500000): (1, 500000.0), ("automobile", 0): (1, 0.0),
+                   (None, 4000000): (1, 5000000.0), ("building", 0): (1, 0.0)}

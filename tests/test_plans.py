@@ -33,6 +33,7 @@ JOBS = [
     places.gazetteer_duplicates_job, places.customer_active_preference_counts_job,
     orders.urgent_order_report_job, orders.urgent_order_report_as_written_job,
     orders.customer_urgent_top_orders_job, orders.customer_top_line_items_job,
+    orders.customer_order_spend_tiers_job,
     recipes.preference_recommendations_job, recipes.customer_top_preferences_job,
     recipes.recipe_tag_index_job, recipes.tag_representative_recipe_job,
     recipes.recipe_tag_daily_views_job, recipes.weekly_top_recipes_job,
