@@ -89,8 +89,20 @@ def recipe_event_counts(events: DataFrame) -> DataFrame:
 
 
 def daily_top_recipe(events: DataFrame) -> DataFrame:
-    """Per day, the recipe named by the most events; ties go to the smallest id as text."""
-    return arg_max_count(recipe_event_counts(events), ["event_day"], "recipe_id", "num_views")
+    """Per day, the recipe named by the most events; ties go to the smallest id as text.
+
+    Counts run over all timed events, with ``count(recipe_id)`` giving the
+    group of events without a recipe a count of 0 so it never wins; a day
+    whose best count is 0 names no recipe and is dropped after the ranking.
+    Filtering recipe-less events first would be the same result, but the
+    filter would be pushed below the deduplication and make this branch's
+    scan differ from the session metrics' - with no filter, the daily rollup
+    reads, parses and deduplicates the raw events once for both.
+    """
+    counts = (timed_events(events).groupBy("event_day", "recipe_id")
+              .agg(F.count("recipe_id").alias("num_views")))
+    top = arg_max_count(counts, ["event_day"], "recipe_id", "num_views")
+    return top.where(F.col("num_views") > 0)
 
 
 def daily_rollup_from_parts(sessions: DataFrame, top_recipe: DataFrame) -> DataFrame:

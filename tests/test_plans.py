@@ -97,3 +97,12 @@ def test_nearest_supplier_pairs_places_once(spark):
     final = plan.split("\n\n")[0].split("== Initial Plan ==")[0]
     assert "CartesianProduct" not in plan
     assert final.count("BroadcastNestedLoopJoin Cross") == 1
+
+
+def test_daily_rollup_scans_and_deduplicates_events_once(spark):
+    """Session metrics and the top recipe share one scan, parse and dedup shuffle."""
+    df = events.daily_events_rollup_job(spark, data_dir("odd"))
+    df.collect()
+    final = plan_text(df).split("\n\n")[0].split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
+    assert "ReusedExchange" in final
