@@ -196,6 +196,9 @@ def _accumulate(changes: DataFrame, keys: list[str], measures: list[str], start:
 
     Changes before ``start`` count from ``start``; later ones are dropped.
     Each change day's running totals hold until the next change day.
+    Changes are summed per (keys, day) first, so the running window sees one
+    row per key and day; with no keys it is a single window over the days of
+    the range, never over the entities.
     """
     c = (changes.where(F.col("day").isNotNull())
          .withColumn("day", F.greatest(F.col("day"), start))
