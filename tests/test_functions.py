@@ -10,7 +10,6 @@ from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from larder.functions.dates import utc_date, week_start_sunday, whole_seconds_between
 from larder.functions.geo import EARTH_RADIUS_M, METRES_PER_MILE, miles_between
