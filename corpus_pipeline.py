@@ -13,7 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import personal_data, pieces, quality_rules
+from larder.llm import decontamination, near_duplicates, personal_data, pieces, quality_rules
+from larder.llm.texts import read_benchmark
 from larder.session import shared_root
 
 
@@ -22,6 +23,16 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return quality_rules.keep_good_documents(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def drop_leaking_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Remove the documents that hold passages of the benchmark."""
+    return decontamination.drop_leaking_documents(docs, read_benchmark(spark, tables_dir))
+
+
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in the texts by placeholders."""
     return personal_data.mask_personal_data(docs)
@@ -35,6 +46,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 STAGES = [
     ("quality rules", drop_poor_documents),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark passages", drop_leaking_documents),
     ("personal data", mask_personal_data),
     ("piece encoding", encode_documents),
 ]
