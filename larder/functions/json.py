@@ -9,17 +9,31 @@ def _col(c) -> Column:
 
 
 def parse_json_lenient(text) -> Column:
-    """VARIANT of the text, or NULL when it is NULL, empty, invalid or repeats a key."""
-    return F.try_parse_json(_col(text))
+    """VARIANT of the text, or NULL when it is NULL, empty, invalid or repeats a key.
+
+    The parser itself stops after the first value and ignores what follows. The
+    text is therefore read as the only element of an array and as the only
+    field of an object: whatever stands after the value breaks one of the two.
+    """
+    t = _col(text)
+    in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return F.when(in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))
 
 
-def object_field_as_text(variant, field: str) -> Column:
+def object_field_as_text(variant, field: str, text=None) -> Column:
     """Top-level field of a JSON object as unquoted text.
 
-    A number gives its JSON text, a missing key or JSON null gives NULL, and so
-    does any value that is not an object. Keys are case-sensitive.
+    A missing key or JSON null gives NULL, and so does any value that is not an
+    object. Keys are case-sensitive. A VARIANT keeps a number's value but not
+    its spelling; with the original ``text``, a fraction keeps its digits.
     """
-    return F.try_variant_get(_col(variant), f"$.{field}", "string")
+    value = F.try_variant_get(_col(variant), f"$.{field}", "string")
+    if text is None:
+        return value
+    kind = F.schema_of_variant(F.try_variant_get(_col(variant), f"$.{field}", "variant"))
+    spelled = F.from_json(_col(text), f"`{field}` string")[field]
+    return F.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), spelled).otherwise(value)
 
 
 def json_object_problem(text) -> Column:
@@ -29,7 +43,7 @@ def json_object_problem(text) -> Column:
     cut-off text, repeated keys), 'not_object' for any other JSON value.
     """
     t = _col(text)
-    v = F.try_parse_json(t)
+    v = parse_json_lenient(t)
     return (
         F.when(t.isNull(), F.lit("missing"))
         .when(v.isNull(), F.lit("invalid_json"))
@@ -39,7 +53,7 @@ def json_object_problem(text) -> Column:
 
 def json_array_elements(text) -> Column:
     """Elements of a JSON array text as ``array<variant>``; NULL if not a readable array."""
-    return F.try_variant_get(F.try_parse_json(_col(text)), "$", "array<variant>")
+    return F.try_variant_get(parse_json_lenient(text), "$", "array<variant>")
 
 
 def string_elements(elements) -> Column:
@@ -55,7 +69,7 @@ def json_string_array_problem(text) -> Column:
     is not a string (JSON null included). An empty array is valid.
     """
     t = _col(text)
-    v = F.try_parse_json(t)
+    v = parse_json_lenient(t)
     elements = F.try_variant_get(v, "$", "array<variant>")
     bad = F.exists(elements, lambda e: F.schema_of_variant(e) != F.lit("STRING"))
     return (

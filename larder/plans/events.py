@@ -27,13 +27,13 @@ def extract_event_fields(activity: DataFrame) -> DataFrame:
     """Raw rows with ``event`` and ``recipe_id`` read from the JSON details.
 
     Details that are not a JSON object without repeated keys give NULL for both.
-    The JSON text is parsed once per row; both fields come from the same VARIANT.
+    Both fields come from the same VARIANT.
     """
     parsed = activity.withColumn("_details", parse_json_lenient("event_details"))
     return parsed.select(
         "event_id", "session_id", "user_id", "event_timestamp",
-        object_field_as_text("_details", "event").alias("event"),
-        object_field_as_text("_details", "recipe_id").alias("recipe_id"),
+        object_field_as_text("_details", "event", "event_details").alias("event"),
+        object_field_as_text("_details", "recipe_id", "event_details").alias("recipe_id"),
     )
 
 
@@ -205,7 +205,7 @@ def website_events_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_day", utc_date("event_timestamp"))
     table = VersionedTable(spark, f"{dataset_root(spark, tables_dir)}/website_events_clean")
     table.write(events.hint("rebalance", "event_day"), partition_by=["event_day"])
-    return table.read().select(*EVENT_COLUMNS)
+    return table.read(events.schema).select(*EVENT_COLUMNS)
 
 
 def website_activity_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ def user_daily_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rollup = user_daily_activity(clean_events(_activity(spark, tables_dir)))
     table = VersionedTable(spark, f"{dataset_root(spark, tables_dir)}/user_daily_activity")
     table.write(rollup.hint("rebalance", "event_day"), partition_by=["event_day"])
-    return table.read().select("user_id", "event_day", "num_events", "num_sessions",
+    return table.read(rollup.schema).select("user_id", "event_day", "num_events", "num_sessions",
                                "first_event_at", "last_event_at")
 
 

@@ -3,10 +3,12 @@
 A run sees the raw rows received up to its cut-off. Rows received since the
 previous cut-off are cleaned and appended to an event log partitioned by
 event day; the days they touch are recomputed from the log (reading only
-those day partitions) and upserted into the result table. A progress file,
-written last, records the cut-off and the result version, so a run that
-stops part way is simply run again: the log append is skipped when its
-folder exists and the recomputation is a pure function of the log.
+those day partitions) and upserted into the result table.
+
+A progress file names a run's cut-off before the run writes anything, and its
+result version after it. The next run first finishes one that stopped part
+way, with the cut-off that run had: the log append is skipped when its folder
+exists, and the recomputation is a pure function of the log.
 """
 
 from __future__ import annotations
@@ -54,10 +56,21 @@ class IncrementalRollup:
 
     def run(self, activity: DataFrame, cutoff: dt.datetime) -> list[dt.date]:
         """Process the rows received after the last cut-off and up to ``cutoff``; return touched days."""
+        days = set(self._finish(activity)) if self.progress().get("pending") else set()
+        p = self.progress()
+        if p["cutoff"] is None or cutoff > dt.datetime.fromisoformat(p["cutoff"]):
+            self._record(p | {"pending": cutoff.isoformat()})
+            days.update(self._finish(activity))
+        return sorted(days)
+
+    def _record(self, progress: dict) -> None:
+        fs.write_text(self.spark, self.progress_path, json.dumps(progress))
+
+    def _finish(self, activity: DataFrame) -> list[dt.date]:
+        """Carry out the run that the progress file names as pending."""
         p = self.progress()
+        cutoff = dt.datetime.fromisoformat(p["pending"])
         prev = dt.datetime.fromisoformat(p["cutoff"]) if p["cutoff"] else None
-        if prev is not None and cutoff <= prev:
-            return []
         cut = F.lit(cutoff).cast("timestamp")
         new = activity.where(F.col("received_at") <= cut)
         if prev is not None:
@@ -75,8 +88,7 @@ class IncrementalRollup:
             kept = self.current().where(~F.col("event_day").isin(touched))
             path = self.result.write(kept.unionByName(recomputed))
             version = int(path.rsplit("=", 1)[1])
-        fs.write_text(self.spark, self.progress_path, json.dumps(
-            {"cutoff": cutoff.isoformat(), "runs": run_id, "version": version}))
+        self._record({"cutoff": cutoff.isoformat(), "runs": run_id, "version": version})
         return touched
 
 

@@ -26,7 +26,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it: written to a side file, then renamed."""
+    """Write a small text file: written to a side file, then renamed over the old one in a single step."""
     fs, p = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
     side = jvm.org.apache.hadoop.fs.Path(path + ".writing")
@@ -35,9 +35,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(side, p)
+    hadoop = jvm.org.apache.hadoop.fs
+    how = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    how[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(side), fs.makeQualified(p), how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

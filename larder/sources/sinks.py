@@ -141,5 +141,4 @@ class BatchLog:
         full = StructType(list(self.schema.fields)).add("batch", "long")
         if not names:
             return self.spark.createDataFrame([], full)
-        df = _read(self.spark, self.root, None)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in full.fields])
+        return _read(self.spark, self.root, full).select(*full.fieldNames())

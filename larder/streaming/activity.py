@@ -1,8 +1,8 @@
 """Streaming daily active users of the database service, fed by the daily activity loads.
 
-Loads arrive in ``created_at`` order. A (user, day) pair counts once however
-often it is loaded; a load more than 14 days after its day may be ignored,
-and the watermark keeps a day more than that.
+A (user, day) pair counts once however often and however late it is loaded: it
+is looked up among the stored pairs of its day, so a row with a date in the
+future cannot push out other rows.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from larder.sources.sinks import BatchLog
 from larder.sources.tables import SCHEMAS, flat_schema
-from larder.streaming.website import latest_per_key
+from larder.streaming.website import latest_per_key, not_stored
 
-WATERMARK = "15 days"
-PARTS = flat_schema("event_date date, new_users long")
+PAIRS = flat_schema("user_id long, event_date date")
 RESULT = flat_schema("event_date date, active_users long")
 
 
@@ -24,32 +23,31 @@ def activity_rollup_stream(spark: SparkSession, landing_dir: str, files_per_batc
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 
 
-def first_loads(raw: DataFrame) -> DataFrame:
-    """Each (user, day) pair the first time it is loaded."""
-    rows = (raw.where(F.col("created_at").isNotNull() & F.col("event_date").isNotNull())
-            .select("user_id", "event_date", F.to_timestamp("event_date").alias("_day_ts")))
-    return rows.withWatermark("_day_ts", WATERMARK).dropDuplicates(["user_id", "_day_ts"])
+def loaded_pairs(raw: DataFrame) -> DataFrame:
+    """The distinct (user, day) pairs of a batch."""
+    return (raw.where(F.col("created_at").isNotNull() & F.col("event_date").isNotNull())
+            .select("user_id", "event_date").distinct())
 
 
 class ActiveUsersStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.parts = BatchLog(spark, f"{self.root}/parts", PARTS)
+        self.pairs = BatchLog(spark, f"{self.root}/pairs", PAIRS)
         self.result = BatchLog(spark, f"{self.root}/result", RESULT)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        parts = batch.groupBy("event_date").agg(F.count("*").alias("new_users"))
-        self.parts.write(parts, batch_id)
-        days = [r.event_date for r in self.parts.read().where(F.col("batch") == batch_id)
-                .select("event_date").collect()]
-        if days:
-            totals = (self.parts.read().where(F.col("event_date").isin(days))
-                      .groupBy("event_date").agg(F.sum("new_users").alias("active_users")))
-            self.result.write(totals, batch_id)
+        pairs = loaded_pairs(batch)
+        days = [r.event_date for r in pairs.select("event_date").distinct().collect()]
+        stored = self.pairs.read().where(F.col("event_date").isin(days))
+        earlier = stored.where(F.col("batch") != batch_id).select(*PAIRS.fieldNames())
+        self.pairs.write(not_stored(pairs, earlier, PAIRS.fieldNames()), batch_id, partition_by=["event_date"])
+        totals = (self.pairs.read().where(F.col("event_date").isin(days))
+                  .groupBy("event_date").agg(F.count("*").alias("active_users")))
+        self.result.write(totals, batch_id)
 
     def start(self, raw: DataFrame, available_now: bool = True):
-        writer = (first_loads(raw).writeStream.foreachBatch(self.handle)
+        writer = (raw.writeStream.foreachBatch(self.handle)
                   .option("checkpointLocation", f"{self.root}/_checkpoint"))
         return (writer.trigger(availableNow=True) if available_now else writer).start()
 

@@ -1,8 +1,9 @@
 """Streaming loads and rollups of raw website events.
 
-Rows arrive in ``received_at`` order. An event may be ignored once it
-arrives more than four days after its own timestamp; the watermark keeps a
-day more than that, so skewed client clocks cannot push on-time rows out.
+A redelivered event is recognised by looking it up among the stored events of
+its day, however late it arrives. No watermark is involved: event times come
+from clients' clocks, and one clock that runs ahead must not push out the
+events of all others.
 """
 
 from __future__ import annotations
@@ -10,16 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.dates import utc_date, whole_seconds_between
-from larder.plans.events import (EVENT_COLUMNS, activity_problems, daily_rollup_from_parts,
-                                 extract_event_fields)
+from larder.functions.dates import whole_seconds_between
+from larder.plans.events import (EVENT_COLUMNS, activity_problems, clean_events,
+                                 daily_rollup_from_parts, timed_events)
+from larder.functions.json import json_object_problem
 from larder.operators.ranking import arg_max_count
 from larder.sources.sinks import BatchLog
 from larder.sources.tables import SCHEMAS, flat_schema
 
-# Event-time lateness kept in state: the four days events may be late, plus a day of clock skew.
-WATERMARK = "5 days"
-
 EVENTS = flat_schema(
     "event_id string, session_id string, user_id string, event_timestamp timestamp, "
     "event string, recipe_id string, event_day date")
@@ -37,9 +36,6 @@ ROLLUP = flat_schema(
     "avg_search_to_recipe double, top_recipe_id string")
 TOP = flat_schema("event_day date, recipe_id string, num_views long")
 QUARANTINE = flat_schema("event_id string, received_at timestamp, event_details string, reason string")
-RAW = flat_schema(
-    "event_id string, session_id string, user_id string, event_timestamp timestamp, "
-    "event_details string, received_at timestamp")
 
 
 def activity_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,11 +44,15 @@ def activity_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 
 
-def deduplicated_events(raw: DataFrame) -> DataFrame:
-    """Distinct clean events with a timestamp; state per event expires with the watermark."""
-    events = extract_event_fields(raw).where(F.col("event_timestamp").isNotNull())
-    return (events.withWatermark("event_timestamp", WATERMARK).dropDuplicates(EVENT_COLUMNS)
-            .withColumn("event_day", utc_date("event_timestamp")))
+def events_of(raw: DataFrame) -> DataFrame:
+    """Distinct clean events of a batch that have a timestamp, with their UTC ``event_day``."""
+    return timed_events(clean_events(raw))
+
+
+def not_stored(rows: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows that ``stored`` does not hold yet; NULLs in ``columns`` equal each other."""
+    same = [rows[c].eqNullSafe(stored[c]) for c in columns]
+    return rows.join(stored, same, "left_anti")
 
 
 # ---------------------------------------------------------------- partial aggregates
@@ -138,7 +138,6 @@ class WebsiteStream:
         self.rollup = log("rollup", ROLLUP)
         self.top = log("top_recipe", TOP)
         self.quarantine = log("quarantine", QUARANTINE)
-        self.readable = log("readable", RAW)
 
     @property
     def checkpoint(self) -> str:
@@ -147,22 +146,26 @@ class WebsiteStream:
     def _needs_events(self) -> bool:
         return bool(self.outputs - {"quarantine"})
 
-    def handle_raw(self, batch: DataFrame, batch_id: int) -> None:
-        """Quarantine unreadable rows and pass the readable ones on to the event load."""
-        batch.persist()
-        try:
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Quarantine a batch's unreadable rows, if asked to, and load the events of all others."""
+        if "quarantine" in self.outputs:
             self.quarantine.write(activity_problems(batch), batch_id)
-            readable = batch.join(activity_problems(batch).select("event_id", "received_at"),
-                                  ["event_id", "received_at"], "left_anti")
-            self.readable.write(readable.select(*RAW.fieldNames()), batch_id)
-        finally:
-            batch.unpersist()
+            batch = batch.where(json_object_problem("event_details").isNull())
+        if self._needs_events():
+            self.events.write(self._unseen(events_of(batch), batch_id), batch_id, partition_by=["event_day"])
+            # A batch that is replayed after a stop goes on with the events it stored before.
+            stored = self.events.read().where(F.col("batch") == batch_id).drop("batch")
+            self.handle_events(stored, batch_id)
+
+    def _unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The events that no earlier batch stored; only the days they fall on are read."""
+        days = [r.event_day for r in events.select("event_day").distinct().collect()]
+        stored = self.events.read().where(F.col("event_day").isin(days) & (F.col("batch") != batch_id))
+        return not_stored(events, stored.select(*EVENT_COLUMNS), EVENT_COLUMNS)
 
     def handle_events(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if "events" in self.outputs:
-                self.events.write(batch, batch_id, partition_by=["event_day"])
             if self.outputs & {"sessions", "rollup"}:
                 self.session_parts.write(session_parts(batch), batch_id, partition_by=["event_day"])
             if self.outputs & {"top_recipe", "rollup"}:
@@ -193,20 +196,10 @@ class WebsiteStream:
             self.rollup.write(daily_rollup_from_parts(sessions, top), batch_id)
 
     def start(self, raw: DataFrame, available_now: bool = True):
-        if "quarantine" in self.outputs:
-            source = raw
-            handler = self._handle_both if self._needs_events() else self.handle_raw
-        else:
-            source = deduplicated_events(raw)
-            handler = self.handle_events
-        writer = (source.writeStream.foreachBatch(handler)
-                  .option("checkpointLocation", self.checkpoint))
+        writer = raw.writeStream.foreachBatch(self.handle).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
-    def _handle_both(self, batch: DataFrame, batch_id: int) -> None:
-        self.handle_raw(batch, batch_id)
-
     # readers of the kept tables
     def event_table(self) -> DataFrame:
         return self.events.read().select(*EVENT_COLUMNS)

@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 
 from larder.functions.dates import utc_date, week_start_sunday, whole_seconds_between
 from larder.functions.geo import EARTH_RADIUS_M, METRES_PER_MILE, miles_between
-from larder.functions.json import object_field_as_text, parse_json_lenient
+from larder.functions.json import (
+    json_object_problem, json_string_array_problem, object_field_as_text, parse_json_lenient)
 from larder.functions.numeric import ratio_rounded_half_up
 from larder.functions.text import normalize_key
 
@@ -137,3 +138,16 @@ def test_object_fields_as_text(spark):
                        (None, None), (None, None)]
     assert got[6][0] == "Search" and float(got[6][1]) == 10.5
     assert got[7:] == [(None, None)] * 3
+
+
+def test_json_with_text_after_the_value_is_invalid(spark):
+    texts = ['{"event": "a"} more', '{"event": "a"}{"event": "b"}', '{"event": "a"}, 1', '1],[2', '1},{"v":2',
+             '{"event": 1016.0}', ' {"event": "a"} ']
+    df = spark.createDataFrame([(at, t) for at, t in enumerate(texts)], "at int, t string")
+    rows = df.select(object_field_as_text(parse_json_lenient("t"), "event", "t").alias("e"),
+                     json_object_problem("t").alias("p"), json_string_array_problem("t").alias("q"))
+    got = [tuple(r) for r in rows.orderBy("at").collect()]
+    assert got[:5] == [(None, "invalid_json", "invalid_json")] * 5
+    assert got[5:] == [("1016.0", None, "not_array"), ("a", None, "not_array")]
+    tags = spark.createDataFrame([('["x"] junk',), ('["x"]',)], "t string")
+    assert [r.q for r in tags.select(json_string_array_problem("t").alias("q")).collect()] == ["invalid_json", None]

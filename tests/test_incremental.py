@@ -50,3 +50,27 @@ def test_restart_after_a_stop_between_log_and_progress(spark, tmp_path):
         restarted.run(activity, c)
     full = events.daily_events_rollup(events.clean_events(activity))
     assert _same(_rounded(restarted.current()), _rounded(full))
+
+
+def test_a_stopped_run_is_finished_before_a_later_cut_off(spark, tmp_path, monkeypatch):
+    activity = events._activity(spark, data_dir("odd"))
+    cutoffs = incremental.even_cutoffs(activity, 3)
+    full = events.daily_events_rollup(events.clean_events(activity))
+    for step in ("log", "result"):
+        state = incremental.IncrementalRollup(spark, str(tmp_path / step))
+        state.run(activity, cutoffs[0])
+        stopped = state.events if step == "log" else state.result
+        write = stopped.write
+
+        def write_and_stop(*args, **kwargs):
+            write(*args, **kwargs)
+            raise RuntimeError("stopped")
+
+        monkeypatch.setattr(stopped, "write", write_and_stop)
+        try:
+            state.run(activity, cutoffs[1])
+        except RuntimeError:
+            pass
+        again = incremental.IncrementalRollup(spark, str(tmp_path / step))
+        again.run(activity, cutoffs[2])
+        assert _same(_rounded(again.current()), _rounded(full))
