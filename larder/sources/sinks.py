@@ -142,3 +142,7 @@ class BatchLog:
         if not names:
             return self.spark.createDataFrame([], full)
         return _read(self.spark, self.root, full).select(*full.fieldNames())
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; no other batch's files are listed."""
+        return _read(self.spark, f"{self.root}/batch={batch_id:012d}", self.schema)

@@ -41,7 +41,8 @@ class ActiveUsersStream:
         days = [r.event_date for r in pairs.select("event_date").distinct().collect()]
         stored = self.pairs.read().where(F.col("event_date").isin(days))
         earlier = stored.where(F.col("batch") != batch_id).select(*PAIRS.fieldNames())
-        self.pairs.write(not_stored(pairs, earlier, PAIRS.fieldNames()), batch_id, partition_by=["event_date"])
+        fresh = not_stored(pairs, earlier, PAIRS.fieldNames()).hint("rebalance", "event_date")
+        self.pairs.write(fresh, batch_id, partition_by=["event_date"])
         totals = (self.pairs.read().where(F.col("event_date").isin(days))
                   .groupBy("event_date").agg(F.count("*").alias("active_users")))
         self.result.write(totals, batch_id)

@@ -152,10 +152,15 @@ class WebsiteStream:
             self.quarantine.write(activity_problems(batch), batch_id)
             batch = batch.where(json_object_problem("event_details").isNull())
         if self._needs_events():
-            self.events.write(self._unseen(events_of(batch), batch_id), batch_id, partition_by=["event_day"])
+            events = events_of(batch).persist()
+            try:
+                fresh = self._unseen(events, batch_id).hint("rebalance", "event_day")
+                self.events.write(fresh, batch_id, partition_by=["event_day"])
+            finally:
+                events.unpersist()
             # A batch that is replayed after a stop goes on with the events it stored before.
-            stored = self.events.read().where(F.col("batch") == batch_id).drop("batch")
-            self.handle_events(stored, batch_id)
+            if self.outputs - {"quarantine", "events"}:
+                self.handle_events(self.events.read_batch(batch_id), batch_id)
 
     def _unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The events that no earlier batch stored; only the days they fall on are read."""
