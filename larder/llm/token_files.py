@@ -13,6 +13,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -33,6 +34,8 @@ BLOCK_IDS = 1 << 20
 # Words that one task remembers; a full table is emptied and filled anew.
 TABLE_WORDS = 1_000_000
 WORDS_PER_CALL = 500
+# A control character, which no normalization makes of other characters.
+MARK = "\x01"
 
 BLOCKS = "part int, at int, doc_ids array<bigint>, sizes array<bigint>, n_ids bigint, block binary"
 
@@ -44,17 +47,22 @@ class IdTable:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.ids: dict[bytes, bytes] = {}
+        # The id between two words, where the mark is a single token.
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
 
     def add(self, words: list[str]) -> None:
-        """Encode ``words`` in one call, and learn from the ids' word numbers where each word ends."""
-        its = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        if None in its.word_ids:  # the ids of special tokens have no word number
+        """Encode ``words`` in one call as a text with a mark after each word, which shows where its ids end."""
+        its = self.tokenizer.encode_batch_fast(
+            [f" {MARK} ".join([*words, ""])], add_special_tokens=False)[0].ids
+        ids = np.array(its, np.uint32)
+        ends = np.flatnonzero(ids == self.mark)
+        if len(ends) != len(words):  # a word holds the mark, or the mark is no single token
             each = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
             self.ids.update((word.encode(), array("I", one.ids).tobytes()) for word, one in zip(words, each))
             return
-        packed = array("I", its.ids).tobytes()
-        ends = 4 * np.cumsum(np.bincount(np.array(its.word_ids, np.int64), minlength=len(words)))
-        for word, start, end in zip(words, [0, *ends.tolist()], ends.tolist()):
+        packed, ends = ids.tobytes(), (4 * ends).tolist()
+        for word, start, end in zip(words, [0, *(end + 4 for end in ends)], ends):
             self.ids[word.encode()] = packed[start:end]
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
@@ -68,6 +76,12 @@ class IdTable:
         return [b"".join(map(self.ids.__getitem__, words)) for words in rows]
 
 
+@cache
+def id_table(tokenizer_path: str) -> IdTable:
+    """The table of this worker process, which its later tasks go on using."""
+    return IdTable(tokenizer_path)
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str) -> None:
     """Write the ids of every row's whole text to ``path``, each text followed by ``END_ID``.
 
@@ -75,7 +89,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str) -> None:
     only the end id.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part = IdTable(tokenizer_path), TaskContext.get().partitionId()
+        table, part = id_table(tokenizer_path), TaskContext.get().partitionId()
         end, at, doc_ids, waiting, size = np.uint32(END_ID).tobytes(), 0, [], [], 0
 
         def block() -> pa.RecordBatch:
