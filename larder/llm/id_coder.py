@@ -38,9 +38,8 @@ class Model:
         self.counts = np.ones(VOCABULARY, np.int64)
         self.sums = np.arange(VOCABULARY + 1, dtype=np.int64)
         self.seen = self.fresh = 0
-        # Per context the predicted id and the confidence in it.
-        self.guess = [np.zeros(VOCABULARY, np.int64), np.zeros(PAIR_CONTEXTS, np.int64)]
-        self.trust = [np.zeros(VOCABULARY, np.int64), np.zeros(PAIR_CONTEXTS, np.int64)]
+        # Per context the predicted id, times ``CONFIDENCES``, plus the confidence in it.
+        self.guess = [np.zeros(VOCABULARY, np.int32), np.zeros(PAIR_CONTEXTS, np.int32)]
         # Per confidence how often the guess was right, and tried.
         self.right = np.ones((2, CONFIDENCES))
         self.tried = np.full((2, CONFIDENCES), 4.0)
@@ -50,24 +49,30 @@ class Model:
         """The guesses after one and after two ids, and their shares of ``CHOICE_TOTAL``."""
         last, older = self.before
         self.context = last, (last * 40503 + older * 2654435 >> 3) & (PAIR_CONTEXTS - 1)
-        self.level = [trust[context] for trust, context in zip(self.trust, self.context)]
-        one, two = (guess[context] for guess, context in zip(self.guess, self.context))
+        self.state = [guess[context] for guess, context in zip(self.guess, self.context)]
+        one, two = (state // CONFIDENCES for state in self.state)
+        levels = self.state[0] % CONFIDENCES, self.state[1] % CONFIDENCES
+        self.levels = levels[1] * CONFIDENCES + levels[0]
+        # The shares depend on the two confidences alone.
         odds = self.right / self.tried
-        by_two = 1 + (odds[1] * (CHOICE_TOTAL - 64)).astype(np.int64)[self.level[1]]
-        by_one = 1 + ((CHOICE_TOTAL - 32 - by_two) * odds[0][self.level[0]]).astype(np.int64)
-        return one, two, by_one, by_two
+        by_two = np.repeat(1 + (odds[1] * (CHOICE_TOTAL - 64)).astype(np.int64), CONFIDENCES)
+        by_one = 1 + ((CHOICE_TOTAL - 32 - by_two) * np.tile(odds[0], CONFIDENCES)).astype(np.int64)
+        return one, two, by_one[self.levels], by_two[self.levels]
 
     def learn(self, ids: np.ndarray, one: np.ndarray, two: np.ndarray) -> None:
-        for order, guess in enumerate((one, two)):
-            hit, level, context = guess == ids, self.level[order], self.context[order]
-            # A guess after one id only counts where the one after two ids failed.
-            counted = hit if order else hit[two != ids]
-            levels = level if order else level[two != ids]
-            self.right[order] += np.bincount(levels, counted, CONFIDENCES)
-            self.tried[order] += np.bincount(levels, minlength=CONFIDENCES)
-            replaced = ~hit & (level < 2)
-            self.guess[order][context[replaced]] = ids[replaced]
-            self.trust[order][context] = np.where(hit, np.minimum(level + 1, CONFIDENCES - 1), level >> 1)
+        hits = one == ids, two == ids
+        cases = np.bincount(4 * self.levels + 2 * hits[1] + hits[0], minlength=4 * CONFIDENCES ** 2)
+        cases = cases.reshape(CONFIDENCES, CONFIDENCES, 2, 2)
+        self.right[1] += cases[:, :, 1].sum((1, 2))
+        self.tried[1] += cases.sum((1, 2, 3))
+        # A guess after one id only counts where the one after two ids failed.
+        self.right[0] += cases[:, :, 0, 1].sum(0)
+        self.tried[0] += cases[:, :, 0].sum((0, 2))
+        fresh = (ids * CONFIDENCES).astype(np.int32)
+        for guess, context, state, hit in zip(self.guess, self.context, self.state, hits):
+            level = state % CONFIDENCES
+            missed = np.where(level < 2, fresh, state - level + (level >> 1))
+            guess[context] = np.where(hit, state + (level < CONFIDENCES - 1), missed)
         self.before = np.array([ids, self.before[0]])
         np.add.at(self.counts, ids, 32)
         self.fresh += len(ids)
