@@ -53,16 +53,13 @@ def order_ranking(style: str) -> list[Column]:
 
 
 def top_order_summary(urgent: DataFrame, k: int = 3, style: str = "dearest") -> DataFrame:
-    """Per customer: urgent order count, and total, keys (in rank order) and latest date of the top k."""
-    counts = urgent.groupBy("customer_key").agg(F.count("*").alias("num_urgent_orders"))
+    """Per customer: total, keys (in rank order) and latest date of its top k urgent orders."""
     top = top_k_per_group(urgent, ["customer_key"], order_ranking(style), k, "rn")
     keys = [F.max(F.when(F.col("rn") == n, F.col("order_key").cast("string"))) for n in range(1, k + 1)]
-    summary = top.groupBy("customer_key").agg(
+    return top.groupBy("customer_key").agg(
         F.sum("total_price").cast(MONEY).alias("total_spent"),
         F.concat_ws(",", *keys).alias("order_numbers"),
         F.max("order_date").alias("last_order_date"))
-    return summary.join(counts, "customer_key")
-
 
 def top_line_items(urgent: DataFrame, lineitem: DataFrame, k: int = 3) -> DataFrame:
     """Per customer, the k dearest lines over all its urgent orders, one row per rank.
@@ -137,7 +134,9 @@ def urgent_order_report_as_written_job(spark: SparkSession, tables_dir: str) ->
 
 def customer_urgent_top_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     customer, orders = _tables(spark, tables_dir, "customer", "orders")
-    return top_order_summary(urgent_orders(customer, orders)).select(
+    urgent = urgent_orders(customer, orders)
+    counts = urgent.groupBy("customer_key").agg(F.count("*").alias("num_urgent_orders"))
+    return top_order_summary(urgent).join(counts, "customer_key").select(
         "customer_key", "num_urgent_orders", "total_spent", "order_numbers", "last_order_date")
 
 

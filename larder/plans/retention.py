@@ -21,7 +21,6 @@ from larder.sources.tables import read_table
 LOOKBACK_DAYS = 90
 WEEKS = 12
 HISTORY_STEP_DAYS = 7
-HISTORY_POINTS = 9
 
 
 def _date(value) -> Column:
@@ -91,13 +90,19 @@ def weekly_retention_history(users: DataFrame, activity: DataFrame, first_as_of=
                              last_as_of=None) -> DataFrame:
     """The retention table as of ``first_as_of`` and every 7th day after, up to ``last_as_of``.
 
-    One plan for all dates: each signup and each load is tagged with the
+    By default the dates end at the latest activity day and go back, week by
+    week, as far as there is activity. Each user's week of activity is reduced
+    to its latest load day before it is repeated per date. One plan for all dates: each signup and each load is tagged with the
     as-of dates whose window it falls in (at most one tag per date), then the
     usual join and aggregation run keyed by ``as_of``.
     """
     last = latest_activity_day(activity) if last_as_of is None else _date(last_as_of)
-    first = (F.date_sub(last, HISTORY_STEP_DAYS * (HISTORY_POINTS - 1)) if first_as_of is None
-             else _date(first_as_of))
+    if first_as_of is None:
+        earliest = activity.select(F.min("event_date")).scalar()
+        days = F.greatest(F.datediff(last, earliest), F.lit(0))
+        first = F.date_sub(last, days - days % HISTORY_STEP_DAYS)
+    else:
+        first = _date(first_as_of)
     dates = F.sequence(first, last, F.expr(f"interval {HISTORY_STEP_DAYS} days"))
 
     def tag(df: DataFrame, day_col: str) -> DataFrame:
@@ -107,7 +112,8 @@ def weekly_retention_history(users: DataFrame, activity: DataFrame, first_as_of=
 
     u = tag(_signups(users), "_signup_day").select(
         "as_of", "user_id", week_start_sunday("_signup_day").alias("signup_week"))
-    e = tag(_loads(activity), "_load_day").select("as_of", "user_id", "event_week").distinct()
+    loads = _loads(activity).groupBy("user_id", "event_week").agg(F.max("_load_day").alias("_load_day"))
+    e = tag(loads, "_load_day").select("as_of", "user_id", "event_week")
     cohorts = (u.join(e, ["as_of", "user_id"], "left")
                .select("as_of", "user_id", "signup_week", "event_week",
                        whole_weeks_between("event_week", "signup_week").alias("event_week_num"))

@@ -83,6 +83,11 @@ def test_order_report_prunes_line_items(spark):
         assert "l_shipdate" not in s and "l_returnflag" not in s
 
 
+def test_order_report_reads_orders_for_its_two_parts_only(spark):
+    schemas = read_schemas(plan_text(orders.urgent_order_report_job(spark, data_dir("odd"))))
+    assert sum("o_orderkey" in s or "o_custkey" in s for s in schemas) == 2
+
+
 def test_active_answers_filter_reaches_the_scan(spark):
     plan = plan_text(places.customer_active_preference_counts_job(spark, data_dir("odd")))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(is_active,true\)", plan)

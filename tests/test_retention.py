@@ -41,6 +41,22 @@ def test_retention_by_hand(spark):
     assert all(getattr(r, f"active_week_{n}") == 0.0 for n in range(2, 13))
 
 
+def test_history_goes_back_to_the_first_activity(spark):
+    """By default each date repeats the plain table, for every seventh day since activity began."""
+    t, d = dt.datetime, dt.date
+    users = spark.createDataFrame([(1, t(2024, 1, 3)), (2, t(2024, 5, 1))], "id long, created_at timestamp")
+    activity = spark.createDataFrame(
+        [(1, d(2024, 1, 4), t(2024, 1, 5)), (1, d(2024, 1, 4), t(2024, 5, 5)),
+         (2, d(2024, 5, 2), t(2024, 5, 3)), (2, None, None)],
+        "user_id long, event_date date, created_at timestamp")
+    rows = retention.weekly_retention_history(users, activity).collect()
+    dates = [d(2024, 5, 2) - dt.timedelta(7 * n) for n in range(18)]
+    assert {r.as_of for r in rows} == set(dates) and dates[-1] == d(2024, 1, 4)
+    for as_of in (dates[0], dates[5], dates[-1]):
+        plain = retention.weekly_retention(users, activity, as_of).collect()
+        assert sorted(tuple(r)[1:] for r in rows if r.as_of == as_of) == sorted(map(tuple, plain))
+
+
 def test_retention_stays_within_bounds(spark):
     from pyspark.sql import functions as F
     df = retention.weekly_retention_job(spark, data_dir("odd"))
