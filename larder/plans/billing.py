@@ -69,18 +69,30 @@ def current_plan(billing: DataFrame, stored: DataFrame | None = None) -> DataFra
     return latest_per_key(rows)
 
 
-def plan_changes_daily(history: DataFrame, billable_type: str = "Database") -> DataFrame:
-    """Per (day, from_plan, to_plan): versions whose plan differs from the key's previous version."""
+def plan_changes(history: DataFrame, billable_type: str = "Database") -> DataFrame:
+    """The versions whose plan differs from the key's previous version, with both plans."""
     w = Window.partitionBy(*KEY).orderBy("valid_from")
     h = (history.where(F.col("billable_type") == billable_type)
-         .select("plan", "valid_from", F.lag("plan").over(w).alias("from_plan"),
+         .select("billable_id", "plan", "valid_from", F.lag("plan").over(w).alias("from_plan"),
                  F.row_number().over(w).alias("_n")))
     changes = h.where((F.col("_n") > 1) & ~F.col("plan").eqNullSafe(F.col("from_plan")))
-    return (changes.groupBy(utc_date("valid_from").alias("day"), "from_plan",
-                            F.col("plan").alias("to_plan"))
+    return changes.select("billable_id", utc_date("valid_from").alias("day"), "from_plan",
+                          F.col("plan").alias("to_plan"))
+
+
+def plan_changes_daily(history: DataFrame, billable_type: str = "Database") -> DataFrame:
+    """Per (day, from_plan, to_plan): the number of plan changes."""
+    return (plan_changes(history, billable_type).groupBy("day", "from_plan", "to_plan")
             .agg(F.count("*").alias("num_changes")))
 
 
+def plan_upgrades_monthly(history: DataFrame, billable_type: str = "Database") -> DataFrame:
+    """Per (month, from_plan, to_plan): how many different databases made that change."""
+    month = F.trunc("day", "month").alias("month")
+    return (plan_changes(history, billable_type).groupBy(month, "from_plan", "to_plan")
+            .agg(F.count_distinct("billable_id").alias("num_databases")))
+
+
 # ---------------------------------------------------------------- jobs
 
 def billing_plan_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +113,7 @@ def billing_current_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def billing_plan_changes_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_changes_daily(plan_history(read_table(spark, tables_dir, "billing")))
+
+
+def database_plan_upgrades_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan_upgrades_monthly(plan_history(read_table(spark, tables_dir, "billing")))

@@ -80,8 +80,35 @@ def signup_activation_weekly(app_users: DataFrame, databases: DataFrame,
             .withColumn("activation_rate", ratio_rounded_half_up("active_users", "signups", 4)))
 
 
+def entry_page_report(views: DataFrame) -> DataFrame:
+    """Per day, entry page and referring site: visits, one-page visits and visits that reached a recipe.
+
+    A visit is one session's timed views, also across midnight; its entry is
+    the earliest one, ties going to the smallest view id. Visits are a plain
+    aggregation, so a session with very many views is reduced before the shuffle.
+    """
+    visits = (
+        views.where(F.col("session_id").isNotNull() & F.col("viewed_at").isNotNull())
+        .groupBy("session_id").agg(
+            F.min(F.struct("viewed_at", "view_id", "page", "referrer")).alias("entry"),
+            F.count("*").alias("_pages"), F.count("recipe_id").alias("_recipes")))
+    path = F.regexp_replace(F.regexp_extract(F.lower("entry.page"), r"^[^?#]*", 0), r"/+\z", "")
+    site = F.regexp_extract(F.lower("entry.referrer"), r"^https?://(?:www\.)?([^/:?#]*)", 1)
+    return (
+        visits.groupBy(
+            utc_date("entry.viewed_at").alias("entry_day"),
+            F.when(path == "", "/").otherwise(path).alias("entry_page"),
+            F.nullif(site, F.lit("")).alias("referring_site"))
+        .agg(F.count("*").alias("num_visits"), F.count_if(F.col("_pages") == 1).alias("num_single_page"),
+             F.count_if(F.col("_recipes") > 0).alias("num_with_recipe")))
+
+
 # ---------------------------------------------------------------- jobs
 
+def entry_page_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return entry_page_report(read_table(spark, tables_dir, "page_views"))
+
+
 def recipe_engagement_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recipe_engagement_daily(clean_events(read_table(spark, tables_dir, "website_activity")))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import utc_date, week_start_sunday, whole_weeks_between
@@ -144,6 +144,26 @@ def rolling_weekly_active_users(activity: DataFrame, days: int = 7) -> DataFrame
             .select("day", F.coalesce("weekly_active_users", F.lit(0)).alias("weekly_active_users")))
 
 
+def weekly_user_growth(activity: DataFrame) -> DataFrame:
+    """Per Sunday week, active users split into new, kept and returned ones, and users lost since the week before.
+
+    Weeks without activity between the first and the last are included. The
+    last window runs over one row per week.
+    """
+    weeks = (activity.where(F.col("event_date").isNotNull() & F.col("user_id").isNotNull())
+             .select("user_id", week_start_sunday("event_date").alias("week_start")).distinct())
+    before = F.lag("week_start").over(Window.partitionBy("user_id").orderBy("week_start"))
+    gap = F.datediff("week_start", "_before")
+    counts = weeks.withColumn("_before", before).groupBy("week_start").agg(
+        F.count("*").alias("active_users"), F.count_if(F.col("_before").isNull()).alias("new_users"),
+        F.count_if(gap == 7).alias("kept_users"), F.count_if(gap > 7).alias("returned_users"))
+    calendar = counts.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi", F.expr("interval 7 days"))).alias("week_start"))
+    last_week = F.lag("active_users", 1, 0).over(Window.orderBy("week_start"))
+    return (calendar.join(counts, "week_start", "left").na.fill(0)
+            .withColumn("lost_users", last_week - F.col("kept_users")))
+
+
 def activity_rollup_problems(activity: DataFrame, users: DataFrame) -> DataFrame:
     """Rollup rows that cannot count correctly in retention, with the first reason that applies."""
     signups = users.select(F.col("id").alias("_uid"), utc_date("created_at").alias("_signup_day"))
@@ -183,6 +203,10 @@ def rolling_weekly_active_users_job(spark: SparkSession, tables_dir: str) -> Dat
     return rolling_weekly_active_users(read_table(spark, tables_dir, "activity_rollup"))
 
 
+def weekly_user_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_user_growth(read_table(spark, tables_dir, "activity_rollup"))
+
+
 def activity_rollup_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the flagged rollup rows to a quarantine table, and return them."""
     users, activity = _inputs(spark, tables_dir)

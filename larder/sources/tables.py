@@ -13,6 +13,9 @@ SCHEMAS: dict[str, str] = {
     "website_activity": (
         "event_id string, session_id string, user_id string, event_timestamp timestamp, "
         "event_details string, received_at timestamp"),
+    "page_views": (
+        "view_id long, session_id long, user_id string, viewed_at timestamp, page string, "
+        "referrer string, recipe_id string"),
     "customer_data": "customer_id long, first_name string, last_name string, email string",
     "customer_address": (
         "address_id long, customer_id long, customer_city string, customer_state string"),

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["website_activity", "customer_data", "customer_address", "customer_survey",
+TABLES = ["website_activity", "page_views", "customer_data", "customer_address", "customer_survey",
           "us_cities", "supplier_info", "recipe_tags", "recipe", "app_users",
           "db_instances", "billing", "activity_rollup", "customer", "orders", "lineitem"]
 

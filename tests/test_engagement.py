@@ -8,6 +8,7 @@ from tests.oracle import assert_same_rows, data_dir
 
 JOBS = {
     "recipe_engagement_daily": engagement.recipe_engagement_daily_job,
+    "entry_page_report": engagement.entry_page_report_job,
     "session_bounce_rate_daily": engagement.session_bounce_rate_daily_job,
     "signup_activation_weekly": engagement.signup_activation_weekly_job,
 }
@@ -83,3 +84,22 @@ def test_signup_activation_by_hand(spark):
     assert first.activation_rate == 0.5
     second = out[dt.date(2024, 3, 10)]
     assert (second.signups, second.users_with_database, second.active_users) == (1, 1, 0)
+
+
+def test_entry_pages_by_hand(spark):
+    t = dt.datetime
+    rows = [
+        (2, 1, t(2024, 3, 3, 23, 59), "/Recipes/7/?q=a#b", "HTTPS://WWW.Search.example:80/x", "7"),
+        (1, 1, t(2024, 3, 4, 0, 1), "/account", "https://own.example/", None),
+        # two views in the same second: the smaller id is the entry
+        (4, 2, t(2024, 3, 3, 9), "/late", None, None),
+        (3, 2, t(2024, 3, 3, 9), "//?x", "search", None),
+        (5, 3, t(2024, 3, 3, 9), None, "http://www.", None),
+        (6, None, t(2024, 3, 3, 9), "/", None, None),
+        (7, 4, None, "/", None, None),
+    ]
+    views = spark.createDataFrame(
+        rows, "view_id long, session_id long, viewed_at timestamp, page string, referrer string, recipe_id string")
+    day = dt.date(2024, 3, 3)
+    assert set(map(tuple, engagement.entry_page_report(views).collect())) == {
+        (day, "/recipes/7", "search.example", 1, 0, 1), (day, "/", None, 1, 0, 0), (day, None, None, 1, 1, 0)}

@@ -12,6 +12,7 @@ JOBS = {
     "weekly_retention_history": retention.weekly_retention_history_job,
     "daily_active_users": retention.daily_active_users_job,
     "rolling_weekly_active_users": retention.rolling_weekly_active_users_job,
+    "weekly_user_growth": retention.weekly_user_growth_job,
     "activity_rollup_quarantine": retention.activity_rollup_quarantine_job,
 }
 
@@ -70,3 +71,15 @@ def test_weekly_active_at_least_daily(spark):
     daily = retention.daily_active_users_job(spark, tables).withColumnRenamed("event_date", "day")
     weekly = retention.rolling_weekly_active_users_job(spark, tables)
     assert daily.join(weekly, "day").where("active_users > weekly_active_users").count() == 0
+
+
+def test_weekly_growth_by_hand(spark):
+    """User 1 stays away for a week, user 2 never returns, and one week has no activity at all."""
+    days = [(1, "2024-01-07"), (1, "2024-01-13"), (2, "2024-01-07"), (1, "2024-01-14"), (1, "2024-01-28"),
+            (3, "2024-01-28"), (3, None)]
+    activity = spark.createDataFrame(
+        [(user, day and dt.date.fromisoformat(day), None) for user, day in days],
+        "user_id long, event_date date, created_at timestamp")
+    rows = sorted(map(tuple, retention.weekly_user_growth(activity).collect()))
+    assert rows == [(dt.date(2024, 1, 7), 2, 2, 0, 0, 0), (dt.date(2024, 1, 14), 1, 0, 1, 0, 1),
+                    (dt.date(2024, 1, 21), 0, 0, 0, 0, 1), (dt.date(2024, 1, 28), 2, 1, 0, 1, 0)]

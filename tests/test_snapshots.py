@@ -18,6 +18,7 @@ JOBS = {
     "daily_databases_backfill": snapshots.daily_databases_backfill_job,
     "billing_plan_history": billing.billing_plan_history_job,
     "billing_current_plan": billing.billing_current_plan_job,
+    "database_plan_upgrades_monthly": billing.database_plan_upgrades_monthly_job,
     "billing_plan_changes_daily": billing.billing_plan_changes_daily_job,
 }
 
