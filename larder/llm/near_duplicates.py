@@ -7,9 +7,11 @@ Documents that agree in all rows of a band become candidates, and each
 candidate pair is confirmed on the full shingle sets.
 
 Exact copies are folded into one representative first. Within a bucket of
-equal bands, members are compared with a central member, not with each other,
-so the work grows with the number of members. Members that do not match it
-meet further central members until no new link turns up.
+equal bands, members are first compared with a central member, not with each
+other, so large groups are linked by work that grows with their size. What is
+then still in different groups is compared pair by pair. For that, crowded
+buckets are split by the rare shingles that two similar texts must share, so
+texts that only have a common passage do not all meet each other.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from larder.llm.components import connected_components
 from larder.llm.shingles import Shingler, mixed
@@ -28,6 +31,8 @@ from larder.llm.texts import read_documents, with_text_column
 RING = 1 << 20
 BANDS, ROWS = 32, 4
 SIMILAR = 0.75
+# Buckets with more members are split by rare shingles before members meet pair by pair.
+CROWD = 32
 
 
 @functools.cache
@@ -104,6 +109,67 @@ def are_similar(a: bytes, b: bytes) -> bool:
     return both >= SIMILAR * (len(one) + len(two) - both)
 
 
+def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per row of ``members`` (``doc_id``, ``n``, ``group``): a row for each ``key`` by which it meets similar ones.
+
+    A text's shingles are put in order, those in the fewest members first, and
+    ``at`` is a shingle's place. Two similar texts always share one among the
+    first quarter of each, so later ones are left out.
+    """
+    def unpack(batches):
+        for batch in batches:
+            packed = batch.column(1).to_pylist()
+            sizes = np.array([len(s) // 8 for s in packed], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
+                 pa.array(np.frombuffer(b"".join(packed), np.int64))], ["doc_id", "key"])
+
+    every = sets.join(members, "doc_id", "left_semi").select("doc_id", "shingles").mapInArrow(
+        unpack, "doc_id bigint, key bigint").checkpoint()
+    shared = every.groupBy("key").agg(F.count(F.lit(1)).alias("having")).where("having > 1")
+    # Shingles that no other member has come first, so only their number matters.
+    rarest_first = Window.partitionBy("doc_id").orderBy("having", "key")
+    n_shared = F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
+    return (
+        every.join(shared, "key").withColumns({"at": F.row_number().over(rarest_first), "n_shared": n_shared})
+        .join(members, "doc_id").withColumn("at", F.expr("at + n - n_shared"))
+        .where(F.col("n") - F.col("at") + 1 >= SIMILAR * F.col("n"))
+        .select("key", "doc_id", "n", "group", "at"))
+
+
+def pairs_across_groups(rows: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of different groups that share a ``key`` and can be similar.
+
+    Of two such members at least one is outside the key's largest group, so
+    the members of that group do not meet each other. ``at`` is the key's place
+    in the member's order: the first key that two members share leaves only
+    what follows it to be shared.
+    """
+    largest = (
+        rows.groupBy("key", "group").agg(F.count(F.lit(1)).alias("size"))
+        .groupBy("key").agg(F.max(F.struct("size", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups"))
+        .where("groups > 1").drop("groups"))
+    every = rows.join(largest, "key")
+    one, two = every.where("group <> largest").alias("one"), every.alias("two")
+    left = F.expr("least(one.n - one.at, two.n - two.at) + 1")
+    return (
+        one.join(two, (F.col("one.key") == F.col("two.key")) & F.expr(
+            "one.group <> two.group and (two.group = two.largest or one.doc_id < two.doc_id)")
+            & ((1 + SIMILAR) * left >= SIMILAR * (F.col("one.n") + F.col("two.n"))))
+        .select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b"))
+        .distinct())
+
+
+def remaining_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of ``rows`` (``key``, ``doc_id``, ``n``, ``group``) that share a key, can be similar and are not linked."""
+    sizes = rows.groupBy("key").agg(
+        F.count(F.lit(1)).alias("size"), (F.min("group") < F.max("group")).alias("is_open")).where("is_open")
+    rows = rows.join(sizes, "key").select("key", "doc_id", "n", "group", F.lit(1).alias("at"), "size").checkpoint()
+    crowded = rows.where(F.col("size") > CROWD).select("doc_id", "n", "group").distinct().checkpoint()
+    rows = rows.where(F.col("size") <= CROWD).drop("size")
+    return pairs_across_groups(rows if crowded.isEmpty() else rows.union(rare_shingles(crowded, sets)))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is linked to.
 
@@ -156,6 +222,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             rows.join(met_hub, "key").withColumn("waits", F.expr("waits and group <> hub_group"))
             .drop("hub", "hub_group").checkpoint())
 
+    # Members that wait, and members linked with different central ones, have not all met.
+    rows = buckets.withColumn("group", F.col("doc_id"))
+    if links is not None:
+        rows = buckets.join(groups.withColumnsRenamed({"id": "doc_id", "component": "group"}), "doc_id", "left")
+        rows = rows.withColumn("group", F.coalesce("group", "doc_id"))
+    pairs = remaining_pairs(rows, sets).join(tested, ["a", "b"], "left_anti")
+    found = similar_pairs(pairs.checkpoint(), sets).checkpoint()
+    if not found.isEmpty():
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+
     grouped = signed.join(copies, ["x", "y"], "left")
     if links is not None:
         grouped = grouped.join(groups, grouped["first"] == groups["id"], "left")

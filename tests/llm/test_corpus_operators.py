@@ -63,6 +63,19 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert {r["doc_id"] for r in kept.collect()} == set(group.values()) | {None}
 
 
+def test_near_duplicates_are_found_among_many_texts_with_a_common_passage(spark):
+    rng = random.Random(8)
+    some = lambda n: " ".join(str(rng.randrange(10 ** 9)) for _ in range(n))
+    passage, texts = some(74), []
+    for _ in range(300):
+        # Two texts share 76 of 100 shingles, 70 of them with all others.
+        ending = some(6)
+        texts += [f"{some(12)} {passage} {ending}" for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == {at: at - at % 2 for at in range(600)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(at, at + 1) for at in range(40)] + [(90, 80)], "a bigint, b bigint")
     got = {r["id"]: r["component"] for r in connected_components(links).collect()}
