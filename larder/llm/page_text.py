@@ -1,11 +1,12 @@
 """Main text of web pages, by wrappers learned from pages of the same host.
 
 Pages of one host are built from one template. Their document trees are
-aligned by simple tree matching: text that stays the same in every aligned
-place is part of the template, and places whose text varies hold content. The
-wrapper learned this way, together with elements that never hold an article
-(menus, forms, adverts and the like), decides what is left out of each page.
-Text inside an article element is always content, even if pages share it.
+aligned by the tags that lead to each block: a text that unlike pages repeat in
+the same place is part of the template, and text that varies there is content.
+The wrapper learned this way decides what is left out of each page, inside
+article elements too. Tags and class names only narrow the choice: menus,
+forms, adverts and the like hold no content, and where a page has article
+elements, its content lies in them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 import functools
 import json
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,6 +29,8 @@ from larder.llm.texts import read_pages, utf8
 # Pages per host that its wrapper is learned from, and how many of them must share a text.
 SAMPLE_PAGES = 8
 SHARED_BY = 3
+# Tables of up to so many characters are sent to every task that reads pages.
+SENT_CHARS = 8_000_000
 
 CONTENT_TAGS = {"article", "main"}
 CHROME_TAGS = {
@@ -122,111 +127,74 @@ def content_roots(node: Node) -> list[Node]:
     return found
 
 
-def text_blocks(roots: list[Node], template: frozenset = frozenset()) -> Iterator[str]:
-    """The texts of the blocks under ``roots``, in page order; ``template`` holds texts' places to leave out."""
+def placed_blocks(html: str) -> Iterator[tuple[int, str]]:
+    """The blocks of a page that can hold content, in page order: each one's place and text.
+
+    A place is a number for the tags of the block elements around the text.
+    """
+    page = parse(html)
     parts: list[str] = []
+    place = 0
 
-    def flush() -> Iterator[str]:
+    def flush() -> Iterator[tuple[int, str]]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            yield text
+            yield place, text
 
-    waiting: list = [x for root in reversed(roots) for x in (None, root)]
+    waiting: list = [x for root in reversed(content_roots(page) or [page]) for x in (None, (root, 0))]
     while waiting:
-        its = waiting.pop()
-        if its is None:
+        if (entry := waiting.pop()) is None:
             yield from flush()
-        elif isinstance(its, str):
+            continue
+        its, around = entry
+        if isinstance(its, str):
+            if not parts or not its.isspace():
+                place = around
             parts.append(its)
         elif its.tag == "br":
             parts.append(" ")
         elif not is_chrome(its):
-            children = [c for at, c in enumerate(its.children) if (id(its), at) not in template]
-            if its.tag in INLINE_TAGS:
-                waiting.extend(reversed(children))
-            else:
+            if its.tag not in INLINE_TAGS:
                 yield from flush()
                 waiting.append(None)
-                waiting.extend(reversed(children))
+                around = zlib.crc32(f"/{its.tag}".encode("utf-8", "replace"), around)
+            waiting.extend((child, around) for child in reversed(its.children))
     yield from flush()
 
 
-# A wrapper's tree: [tag, children], where a text is given as [None, text, number of pages that have it].
-Wrapper = list
-
-
-def outline(node: Node) -> Wrapper:
-    """The part of a page that a wrapper describes: all but articles and elements that are left out anyway."""
-    children = []
-    for at, child in enumerate(node.children):
-        if isinstance(child, str):
-            if text := " ".join(child.split()):
-                children.append([None, text, 1, (id(node), at)])
-        elif child.tag not in CONTENT_TAGS and not is_chrome(child):
-            children.append(outline(child))
-    return [node.tag, children]
-
-
-def match_trees(a: Wrapper, b: Wrapper) -> tuple[int, list[tuple[Wrapper, Wrapper]]]:
-    """Simple tree matching: the most pairs of nodes in equal order and depth, and the pairs of texts among them."""
-    if a[0] != b[0]:
-        return 0, []
-    if a[0] is None:
-        return 1 + (a[1] == b[1]), [(a, b)]
-    best: list[list] = [[(0, ())] * (len(b[1]) + 1) for _ in range(len(a[1]) + 1)]
-    for i, one in enumerate(a[1], 1):
-        for j, two in enumerate(b[1], 1):
-            size, pairs = match_trees(one, two)
-            before = best[i - 1][j - 1]
-            joined = (before[0] + size, (before[1], pairs))
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], joined, key=lambda x: x[0])
-    size, chain = best[-1][-1]
-    found: list = []
-    while chain:
-        found.extend(chain[1])
-        chain = chain[0]
-    return size + 1, found
+# The texts of a host's template, each with its place.
+Wrapper = frozenset[tuple[int, str]]
 
 
 def induce(pages: list[str]) -> Wrapper:
-    """The wrapper of one host: the first page's outline, where each text tells how many unlike pages have it."""
-    chosen: list[set[str]] = []
-    wrapper: Wrapper | None = None
+    """The wrapper of one host: the texts that ``SHARED_BY`` unlike pages have in the same place."""
+    chosen: list[set[tuple[int, str]]] = []
     for html in pages:
-        root = parse(html)
-        texts = set(text_blocks([root]))
+        blocks = set(placed_blocks(html))
         # Copies of one page say nothing about what a template is.
-        if any(2 * len(texts & other) > min(len(texts), len(other)) for other in chosen):
-            continue
-        chosen.append(texts)
-        page = outline(root)
-        if wrapper is None:
-            wrapper = page
-        else:
-            for one, other in match_trees(wrapper, page)[1]:
-                one[2] += one[1] == other[1]
-    return wrapper or ["html", []]
+        if not any(2 * len(blocks & other) > min(len(blocks), len(other)) for other in chosen):
+            chosen.append(blocks)
+    having = Counter(block for blocks in chosen for block in blocks)
+    return frozenset(block for block, n in having.items() if n >= SHARED_BY)
 
 
 def main_text(html: str | None, wrapper: Wrapper) -> str:
-    """The main text of a page: its blocks, joined by an empty line."""
-    if not html:
-        return ""
-    root = parse(html)
-    roots = content_roots(root)
-    if roots:
-        return "\n\n".join(text_blocks(roots))
-    constant = frozenset(
-        other[3] for one, other in match_trees(wrapper, outline(root))[1]
-        if one[2] >= SHARED_BY and one[1] == other[1])
-    return "\n\n".join(text_blocks([root], constant))
+    """The main text of a page: its blocks that are not part of the template, joined by an empty line."""
+    return "\n\n".join(block[1] for block in placed_blocks(html or "") if block not in wrapper)
 
 
 def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """``table``, computed once and, if small, marked to be sent to the pages, so that these need not be shuffled."""
+    table = table.checkpoint()
+    size = sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in table.columns), F.lit(0))
+    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= SENT_CHARS else table
+
+
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """One wrapper per host (``host``, ``wrapper``), learned from ``SAMPLE_PAGES`` of its pages, chosen by a hash."""
     by_hash = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
@@ -237,18 +205,18 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     def learn(frame):
         import pandas as pd
         frame = frame.sort_values("at")
-        wrapper = json.dumps(induce([html for html in frame["html"] if html]), default=str)
+        wrapper = json.dumps(sorted(induce([html for html in frame["html"] if html])))
         return pd.DataFrame({"host": [frame["host"].iloc[0]], "wrapper": [wrapper]})
 
     return (
-        pages.select("page_id", "html").join(chosen, "page_id")
+        pages.select("page_id", "html").join(sent_if_small(chosen), "page_id")
         .groupBy("host").applyInPandas(learn, "host string, wrapper string"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url`` and ``text``, the main text; empty where a page has none."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrapper_of = functools.lru_cache(256)(lambda text: json.loads(text) if text else ["html", []])
+        wrapper_of = functools.lru_cache(256)(lambda text: frozenset(map(tuple, json.loads(text or "[]"))))
         for batch in batches:
             texts = [
                 main_text(None if html is None else html.decode("utf-8"), wrapper_of(wrapper))
@@ -258,7 +226,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     with_host = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     return (
-        with_host.join(host_wrappers(pages), "host", "left").select("page_id", "url", "html", "wrapper")
+        with_host.join(sent_if_small(host_wrappers(pages)), "host", "left").select("page_id", "url", "html", "wrapper")
         .mapInArrow(extract, "page_id bigint, url string, text string"))
 
 

@@ -142,3 +142,11 @@ def test_wrappers_leave_out_what_pages_of_a_host_share():
     article = "<article><h1>T</h1><p><b>a\n b<br>c</article><div class='comments'>x</div><footer>f</footer>"
     assert page_text.main_text(article, wrapper) == "T\n\na b c"
     assert page_text.main_text(None, wrapper) == page_text.main_text("", wrapper) == ""
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_wrappers_leave_out_what_articles_of_a_host_share(tag):
+    page = lambda n: (f"<body><{tag}><h1>Story {n}</h1><div>Read this in our app</div>"
+                      f"<p>part {n * 7} <b>and</b> more<p>end {n}</{tag}></body>")
+    wrapper = page_text.induce([page(n) for n in range(5)])
+    assert page_text.main_text(page(9), wrapper) == "Story 9\n\npart 63 and more\n\nend 9"
