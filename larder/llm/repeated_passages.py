@@ -215,13 +215,15 @@ def new_windows(blocks: DataFrame, shared: DataFrame, length: int) -> DataFrame:
         text, at = unpacked(ends, row["packed"]), whole_windows(ends, length)
         keys, held = window_keys(text, at, length, SHINGLE)
         held, n = np.unique(held, return_counts=True)
-        twice = np.isin(keys, held[n > 1])
+        cuts = runs(at, keys)
+        sizes, run_keys = np.diff(cuts), keys[cuts[:-1]]
+        twice = np.repeat(np.isin(run_keys, held[n > 1]), sizes)
         old = np.zeros(len(at), bool)
         old[twice] = has_earlier_factor(text, at[twice], length)
 
         asked_keys = asked["key"].to_numpy().view(np.uint64)
-        open_ = ~old & np.isin(keys, asked_keys)
-        crowded = open_ & np.isin(keys, asked_keys[asked["crowded"].to_numpy()])
+        open_ = ~old & np.repeat(np.isin(run_keys, asked_keys), sizes)
+        crowded = open_ & np.repeat(np.isin(run_keys, asked_keys[asked["crowded"].to_numpy()]), sizes)
         if crowded.any():
             keys[crowded] = window_keys(text, at[crowded], length, LONG_SHINGLE)[0]
         return pa.concat_tables([
@@ -271,7 +273,9 @@ def repeats_across(windows: DataFrame, length: int) -> DataFrame:
             again = np.ones(len(n), bool)
             again[first] = False  # of equal runs, only the first can hold anything new
             yield result(block[again], start[again], n[again])
-            first.sort()
+            # A key whose runs are all equal has nothing left to compare.
+            _, kind, n_runs = np.unique(table["key"].to_numpy()[first], return_inverse=True, return_counts=True)
+            first = np.sort(first[n_runs[kind] > 1])
             joined = b"".join(text.as_py() for text in table["text"].take(first))
             ends = np.cumsum(n[first] + length - 1)
             at = whole_windows(ends, length)
@@ -332,7 +336,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def blocks() -> DataFrame:
         return spark.read.parquet(f"{folder}/blocks")
 
-    new_windows(blocks(), shared_keys(block_keys(blocks(), length)), length).write.parquet(f"{folder}/windows")
+    new_windows(blocks(), shared_keys(block_keys(blocks(), length)), length).write.parquet(
+        f"{folder}/windows", compression="zstd")
     windows = spark.read.parquet(f"{folder}/windows")
     inside = windows.where("key IS NULL").select("block", "start", "n")
     across = repeats_across(windows.where("key IS NOT NULL"), length)
