@@ -21,19 +21,26 @@ def parse_json_lenient(text) -> Column:
     return F.when(in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))
 
 
+# A number outside strings, and all that stands between it and the number before it.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def object_field_as_text(variant, field: str, text=None) -> Column:
     """Top-level field of a JSON object as unquoted text.
 
     A missing key or JSON null gives NULL, and so does any value that is not an
     object. Keys are case-sensitive. A VARIANT keeps a number's value but not
-    its spelling; with the original ``text``, a fraction keeps its digits.
+    its spelling; with the original ``text``, ``1.50``, ``1e3`` and ``-0`` come
+    back as they are written.
     """
     value = F.try_variant_get(_col(variant), f"$.{field}", "string")
     if text is None:
         return value
     kind = F.schema_of_variant(F.try_variant_get(_col(variant), f"$.{field}", "variant"))
-    spelled = F.from_json(_col(text), f"`{field}` string")[field]
-    return F.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), spelled).otherwise(value)
+    respelled = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT") | (kind.isin("BIGINT") & (value == "0"))
+    # With every number in quotes, the field is text like any other. Few rows need this.
+    quoted = F.regexp_replace(_col(text), _NEXT_NUMBER, '$1"$2"')
+    return F.when(respelled, F.get_json_object(quoted, f"$.{field}")).otherwise(value)
 
 
 def json_object_problem(text) -> Column:

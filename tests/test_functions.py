@@ -151,3 +151,15 @@ def test_json_with_text_after_the_value_is_invalid(spark):
     assert got[5:] == [("1016.0", None, "not_array"), ("a", None, "not_array")]
     tags = spark.createDataFrame([('["x"] junk',), ('["x"]',)], "t string")
     assert [r.q for r in tags.select(json_string_array_problem("t").alias("q")).collect()] == ["invalid_json", None]
+
+
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["1.50", "1e3", "-0", "0", "-0.0", "1E+2", "1016", "0.10000000000000000000001",
+               "123456789012345678901234567890", "1e400"]
+    long_term = r'9 \" 8.50 ' * 3000  # a made-up search term with escaped quotes and numbers
+    texts = [f'{{"q": "{long_term}", "x": {{"id": 7.70}}, "n": [1.0, -2], "id": {n} , "z": 3}}' for n in numbers]
+    df = spark.createDataFrame(list(enumerate(texts)), "at int, t string")
+    rows = df.select("at", object_field_as_text(parse_json_lenient("t"), "id", "t").alias("id"),
+                     object_field_as_text(parse_json_lenient("t"), "q", "t").alias("q")).orderBy("at").collect()
+    assert [r.id for r in rows] == numbers
+    assert rows[0].q == long_term.replace("\\", "")
