@@ -8,12 +8,14 @@ complete, and a folder is written once:
 * :class:`VersionedTable` - whole-table versions ``v=<n>``; readers take the
   newest. Used for upserts and merges, which rewrite the table.
 * :class:`DayHistory` - one folder per ``day``; the first write of a day wins.
+* :class:`TableSet` - several tables that readers see change together.
 * :class:`BatchLog` - one folder per streaming micro-batch; a replayed batch
   finds its folder and writes nothing.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -124,6 +126,60 @@ class DayHistory:
         return self.read().where(F.col("day") == F.lit(day).cast("date"))
 
 
+class TableSet:
+    """Several tables that are replaced together, so that readers never see tables of two runs.
+
+    Each run writes its tables below a folder of its own. A manifest names the
+    run to read and is replaced in one step once all tables are complete. A run
+    that stops earlier changes nothing for readers, and the next run starts
+    with an empty folder, so it repeats no row.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.manifest = f"{self.root}/_current.json"
+
+    def new_run(self) -> TableRun:
+        return TableRun(self, uuid.uuid4().hex)
+
+    def names(self) -> list[str]:
+        """The tables of the latest complete run; none before the first."""
+        return sorted(self._current()["tables"])
+
+    def read(self, name: str) -> DataFrame:
+        """A table of the latest complete run."""
+        current = self._current()
+        schema = StructType.fromJson(current["tables"][name])
+        return _read(self.spark, f"{self.root}/run={current['run']}/{name}", schema)
+
+    def _current(self) -> dict:
+        text = fs.read_text(self.spark, self.manifest)
+        return json.loads(text) if text else {"run": None, "tables": {}}
+
+
+class TableRun:
+    """The tables that one run writes into a :class:`TableSet`."""
+
+    def __init__(self, tables: TableSet, run: str):
+        self.tables = tables
+        self.run = run
+        self.written: dict[str, StructType] = {}
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Store one table and return it as stored, for the tables that build on it."""
+        path = f"{self.tables.root}/run={self.run}/{name}"
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(path)
+        self.written[name] = df.schema
+        return _read(self.tables.spark, path, df.schema).select(*df.columns)
+
+    def publish(self) -> None:
+        """Let readers see this run's tables in place of the last run's."""
+        schemas = {name: schema.jsonValue() for name, schema in self.written.items()}
+        fs.write_text(self.tables.spark, self.tables.manifest, json.dumps({"run": self.run, "tables": schemas}))
+
+
 class BatchLog:
     """Append-only log of micro-batch outputs under ``root/batch=<id>``."""
 
