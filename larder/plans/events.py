@@ -23,8 +23,8 @@ EVENT_COLUMNS = ["event_id", "session_id", "user_id", "event_timestamp", "event"
 
 # ---------------------------------------------------------------- cleaning
 
-def extract_event_fields(activity: DataFrame) -> DataFrame:
-    """Raw rows with ``event`` and ``recipe_id`` read from the JSON details.
+def extract_event_fields(activity: DataFrame, *others: str) -> DataFrame:
+    """Raw rows with ``event`` and ``recipe_id`` read from the JSON details, and the columns ``others``.
 
     Details that are not a JSON object without repeated keys give NULL for both.
     Both fields come from the same VARIANT.
@@ -34,6 +34,7 @@ def extract_event_fields(activity: DataFrame) -> DataFrame:
         "event_id", "session_id", "user_id", "event_timestamp",
         object_field_as_text("_details", "event", "event_details").alias("event"),
         object_field_as_text("_details", "recipe_id", "event_details").alias("recipe_id"),
+        *others,
     )
 
 

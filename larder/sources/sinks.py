@@ -8,6 +8,8 @@ complete, and a folder is written once:
 * :class:`VersionedTable` - whole-table versions ``v=<n>``; readers take the
   newest. Used for upserts and merges, which rewrite the table.
 * :class:`DayHistory` - one folder per ``day``; the first write of a day wins.
+* :class:`DayLog` - micro-batch outputs in folders by day, then batch; readers
+  of a few days list and read only these.
 * :class:`TableSet` - several tables that readers see change together.
 * :class:`BatchLog` - one folder per streaming micro-batch; a replayed batch
   finds its folder and writes nothing.
@@ -202,3 +204,42 @@ class BatchLog:
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; no other batch's files are listed."""
         return _read(self.spark, f"{self.root}/batch={batch_id:012d}", self.schema)
+
+
+class DayLog:
+    """Append-only log of micro-batch outputs under ``root/<day column>=<day>/batch=<id>``.
+
+    The rows of a batch are written once and moved into place day by day. A
+    replayed batch moves only the days that are still missing, so it has to
+    give the same rows again. Readers name the days they need.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, day: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.day = day
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        staging = f"{self.root}/_incoming/{batch_id:012d}-{uuid.uuid4().hex}"
+        df.hint("rebalance", self.day).write.partitionBy(self.day).parquet(staging)
+        for name in fs.list_names(self.spark, staging):
+            final = f"{self.root}/{name}/batch={batch_id:012d}"
+            if name.startswith(f"{self.day}=") and not fs.exists(self.spark, final):
+                fsys, src = fs._fs_and_path(self.spark, f"{staging}/{name}")
+                _, dst = fs._fs_and_path(self.spark, final)
+                fsys.mkdirs(dst.getParent())
+                if not fsys.rename(src, dst):
+                    raise RuntimeError(f"could not publish {final}")
+
+    def read(self, days: list | None = None) -> DataFrame:
+        """The rows of some days, or of all, with the batch number in column ``batch``; None is a day of its own."""
+        full = StructType(list(self.schema.fields)).add("batch", "long")
+        names = [name for name in fs.list_names(self.spark, self.root) if name.startswith(f"{self.day}=")]
+        if days is not None:
+            wanted = {f"{self.day}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}" for day in days}
+            names = [name for name in names if name in wanted]
+        if not names:
+            return self.spark.createDataFrame([], full)
+        return (self.spark.read.schema(full).option("basePath", self.root)
+                .parquet(*(f"{self.root}/{name}" for name in names)).select(*full.fieldNames()))
