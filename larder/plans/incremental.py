@@ -7,8 +7,8 @@ those day partitions) and upserted into the result table.
 
 A progress file names a run's cut-off before the run writes anything, and its
 result version after it. The next run first finishes one that stopped part
-way, with the cut-off that run had: the log append is skipped when its folder
-exists, and the recomputation is a pure function of the log.
+way, with the cut-off that run had: the log append skips the days it has
+stored, and the recomputation is a pure function of the log.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from larder.functions.dates import utc_date
 from larder.plans.events import EVENT_COLUMNS, clean_events, daily_events_rollup
 from larder.session import dataset_root
 from larder.sources import fs
-from larder.sources.sinks import BatchLog, VersionedTable
+from larder.sources.sinks import DayLog, VersionedTable
 from larder.sources.tables import flat_schema, read_table
 
 ROLLUP = flat_schema(
@@ -40,7 +40,7 @@ class IncrementalRollup:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.events = BatchLog(spark, f"{self.root}/events", EVENTS)
+        self.events = DayLog(spark, f"{self.root}/events", EVENTS, "event_day")
         self.result = VersionedTable(spark, f"{self.root}/result")
         self.progress_path = f"{self.root}/_progress.json"
 
@@ -76,15 +76,16 @@ class IncrementalRollup:
         if prev is not None:
             new = new.where(F.col("received_at") > F.lit(prev).cast("timestamp"))
         run_id = p["runs"] + 1
-        fresh = clean_events(new).withColumn("event_day", utc_date("event_timestamp"))
-        self.events.write(fresh, run_id, partition_by=["event_day"])
-        logged = self.events.read().where(F.col("batch") == run_id)
-        touched = sorted(r.event_day for r in logged.where(F.col("event_day").isNotNull())
-                         .select("event_day").distinct().collect())
+        fresh = clean_events(new).withColumn("event_day", utc_date("event_timestamp")).persist()
+        try:
+            touched = sorted(r.event_day for r in fresh.where(F.col("event_day").isNotNull())
+                             .select("event_day").distinct().collect())
+            self.events.write(fresh, run_id)
+        finally:
+            fresh.unpersist()
         version = p["version"]
         if touched:
-            days = self.events.read().where(F.col("event_day").isin(touched))
-            recomputed = daily_events_rollup(days.select(*EVENT_COLUMNS).distinct())
+            recomputed = daily_events_rollup(self.events.read(touched).select(*EVENT_COLUMNS).distinct())
             kept = self.current().where(~F.col("event_day").isin(touched))
             path = self.result.write(kept.unionByName(recomputed))
             version = int(path.rsplit("=", 1)[1])

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # Bumped whenever the on-disk layout of job outputs changes, so that state
 # written by an older layout is never read back as current.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,

@@ -25,6 +25,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds. Callers pass only folders that they made themselves."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p) and not fs.delete(p, True):
+        raise RuntimeError(f"could not remove {path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file: written to a side file, then renamed over the old one in a single step."""
     fs, p = _fs_and_path(spark, path)

@@ -7,6 +7,7 @@ complete, and a folder is written once:
 * :func:`publish_once` - the rename step shared by all sinks below.
 * :class:`VersionedTable` - whole-table versions ``v=<n>``; readers take the
   newest. Used for upserts and merges, which rewrite the table.
+* :class:`BucketedTable` - merges that rewrite only the buckets they change.
 * :class:`DayHistory` - one folder per ``day``; the first write of a day wins.
 * :class:`DayLog` - micro-batch outputs in folders by day, then batch; readers
   of a few days list and read only these.
@@ -20,6 +21,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,13 +62,17 @@ def _read(spark: SparkSession, path: str, schema: StructType | str | None) -> Da
 
 
 class VersionedTable:
-    """A table kept as numbered whole versions under ``root/v=<n>``."""
+    """A table kept as numbered whole versions under ``root/v=<n>``.
+
+    An object can remove what it wrote itself, and nothing else.
+    """
 
     _pattern = re.compile(r"^v=(\d+)$")
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: list[int] = []
 
     def versions(self) -> list[int]:
         found = []
@@ -90,10 +96,26 @@ class VersionedTable:
                  (self._pattern.match(n) for n in fs.list_names(self.spark, self.root)) if m]
         n = (max(taken) + 1) if taken else 1
         path = f"{self.root}/v={n}"
+        self._own.append(n)
         if not publish_once(df, path, partition_by):
+            self._own.remove(n)
             raise RuntimeError(f"version folder {path} appeared during the write")
         return path
 
+    def drop_superseded(self, keep: int = 3) -> list[int]:
+        """Remove the versions this object wrote, except the newest ``keep`` of the table; returns those removed.
+
+        Oldest versions go first, so a clean-up that stops leaves the newest
+        ones whole and can be repeated.
+        """
+        if keep < 1:
+            raise ValueError("at least the newest version must stay")
+        gone = sorted(set(self.versions()[:-keep]).intersection(self._own))
+        for n in gone:
+            fs.delete(self.spark, f"{self.root}/v={n}")
+            self._own.remove(n)
+        return gone
+
 
 class DayHistory:
     """A history table partitioned by ``day``; the first write of a day wins."""
@@ -128,6 +150,50 @@ class DayHistory:
         return self.read().where(F.col("day") == F.lit(day).cast("date"))
 
 
+class BucketedTable:
+    """A table dealt into buckets by ``key``; a merge writes only the buckets that it changes.
+
+    A manifest names the run that wrote each bucket and is replaced in one step,
+    so readers see a merge as a whole or not at all.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: list[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.manifest = f"{self.root}/_buckets.json"
+        # The number of buckets is part of the stored layout.
+        self.bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+
+    def _runs(self) -> dict[str, str]:
+        text = fs.read_text(self.spark, self.manifest)
+        return json.loads(text) if text else {}
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The rows of some buckets, or of all."""
+        paths = [f"{self.root}/run={run}/bucket={bucket}" for bucket, run in self._runs().items()
+                 if buckets is None or int(bucket) in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(self, incoming: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
+        """Replace the buckets of ``incoming`` by ``merged(stored rows, incoming)``; returns these buckets.
+
+        ``merged`` must keep the key of every row.
+        """
+        touched = [row[0] for row in incoming.select(self.bucket).distinct().collect()]
+        if touched:
+            run = uuid.uuid4().hex
+            rows = merged(self.read(touched), incoming).select(*self.schema.fieldNames(), self.bucket.alias("bucket"))
+            rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.root}/run={run}")
+            written = {name.removeprefix("bucket=") for name in fs.list_names(self.spark, f"{self.root}/run={run}")}
+            runs = {bucket: old for bucket, old in self._runs().items() if int(bucket) not in touched}
+            runs |= {str(bucket): run for bucket in touched if str(bucket) in written}
+            fs.write_text(self.spark, self.manifest, json.dumps(runs))
+        return sorted(touched)
+
+
 class TableSet:
     """Several tables that are replaced together, so that readers never see tables of two runs.
 
@@ -190,8 +256,8 @@ class BatchLog:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> bool:
-        return publish_once(df, f"{self.root}/batch={batch_id:012d}", partition_by)
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        return publish_once(df, f"{self.root}/batch={batch_id:012d}")
 
     def read(self) -> DataFrame:
         """All logged rows, with the batch number in column ``batch``."""
@@ -201,10 +267,6 @@ class BatchLog:
             return self.spark.createDataFrame([], full)
         return _read(self.spark, self.root, full).select(*full.fieldNames())
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch; no other batch's files are listed."""
-        return _read(self.spark, f"{self.root}/batch={batch_id:012d}", self.schema)
-
 
 class DayLog:
     """Append-only log of micro-batch outputs under ``root/<day column>=<day>/batch=<id>``.

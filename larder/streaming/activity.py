@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.sources.sinks import BatchLog
+from larder.sources.sinks import BatchLog, DayLog
 from larder.sources.tables import SCHEMAS, flat_schema
 from larder.streaming.website import latest_per_key, not_stored
 
@@ -33,18 +33,15 @@ class ActiveUsersStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.pairs = BatchLog(spark, f"{self.root}/pairs", PAIRS)
+        self.pairs = DayLog(spark, f"{self.root}/pairs", PAIRS, "event_date")
         self.result = BatchLog(spark, f"{self.root}/result", RESULT)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         pairs = loaded_pairs(batch)
         days = [r.event_date for r in pairs.select("event_date").distinct().collect()]
-        stored = self.pairs.read().where(F.col("event_date").isin(days))
-        earlier = stored.where(F.col("batch") != batch_id).select(*PAIRS.fieldNames())
-        fresh = not_stored(pairs, earlier, PAIRS.fieldNames()).hint("rebalance", "event_date")
-        self.pairs.write(fresh, batch_id, partition_by=["event_date"])
-        totals = (self.pairs.read().where(F.col("event_date").isin(days))
-                  .groupBy("event_date").agg(F.count("*").alias("active_users")))
+        earlier = self.pairs.read(days).where(F.col("batch") != batch_id).select(*PAIRS.fieldNames())
+        self.pairs.write(not_stored(pairs, earlier, PAIRS.fieldNames()), batch_id)
+        totals = (self.pairs.read(days).groupBy("event_date").agg(F.count("*").alias("active_users")))
         self.result.write(totals, batch_id)
 
     def start(self, raw: DataFrame, available_now: bool = True):

@@ -16,7 +16,7 @@ from larder.plans.events import (EVENT_COLUMNS, activity_problems, clean_events,
                                  daily_rollup_from_parts, timed_events)
 from larder.functions.json import json_object_problem
 from larder.operators.ranking import arg_max_count
-from larder.sources.sinks import BatchLog
+from larder.sources.sinks import BatchLog, DayLog
 from larder.sources.tables import SCHEMAS, flat_schema
 
 EVENTS = flat_schema(
@@ -129,11 +129,12 @@ class WebsiteStream:
         self.spark = spark
         self.root = root.rstrip("/")
         self.outputs = set(outputs)
+        by_day = lambda name, schema: DayLog(spark, f"{self.root}/{name}", schema, "event_day")
+        self.events = by_day("events", EVENTS)
+        self.session_parts = by_day("session_parts", SESSION_PARTS)
+        self.recipe_parts = by_day("recipe_parts", RECIPE_PARTS)
+        self.hour_parts = by_day("hour_parts", HOUR_PARTS)
         log = lambda name, schema: BatchLog(spark, f"{self.root}/{name}", schema)
-        self.events = log("events", EVENTS)
-        self.session_parts = log("session_parts", SESSION_PARTS)
-        self.recipe_parts = log("recipe_parts", RECIPE_PARTS)
-        self.hour_parts = log("hour_parts", HOUR_PARTS)
         self.sessions = log("sessions", SESSIONS)
         self.rollup = log("rollup", ROLLUP)
         self.top = log("top_recipe", TOP)
@@ -154,29 +155,25 @@ class WebsiteStream:
         if self._needs_events():
             events = events_of(batch).persist()
             try:
-                fresh = self._unseen(events, batch_id).hint("rebalance", "event_day")
-                self.events.write(fresh, batch_id, partition_by=["event_day"])
+                # Only the days that the batch's events fall on are read.
+                days = [r.event_day for r in events.select("event_day").distinct().collect()]
+                stored = self.events.read(days).where(F.col("batch") != batch_id)
+                fresh = not_stored(events, stored.select(*EVENT_COLUMNS), EVENT_COLUMNS)
+                self.events.write(fresh, batch_id)
             finally:
                 events.unpersist()
-            # A batch that is replayed after a stop goes on with the events it stored before.
             if self.outputs - {"quarantine", "events"}:
-                self.handle_events(self.events.read_batch(batch_id), batch_id)
-
-    def _unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """The events that no earlier batch stored; only the days they fall on are read."""
-        days = [r.event_day for r in events.select("event_day").distinct().collect()]
-        stored = self.events.read().where(F.col("event_day").isin(days) & (F.col("batch") != batch_id))
-        return not_stored(events, stored.select(*EVENT_COLUMNS), EVENT_COLUMNS)
+                self.handle_events(self.events.read(days).where(F.col("batch") == batch_id), batch_id)
 
     def handle_events(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if self.outputs & {"sessions", "rollup"}:
-                self.session_parts.write(session_parts(batch), batch_id, partition_by=["event_day"])
+                self.session_parts.write(session_parts(batch), batch_id)
             if self.outputs & {"top_recipe", "rollup"}:
-                self.recipe_parts.write(recipe_parts(batch), batch_id, partition_by=["event_day"])
+                self.recipe_parts.write(recipe_parts(batch), batch_id)
             if "hourly" in self.outputs:
-                self.hour_parts.write(hour_parts(batch), batch_id, partition_by=["event_day"])
+                self.hour_parts.write(hour_parts(batch), batch_id)
             days = [r.event_day for r in batch.select("event_day").distinct().collect()]
             if days:
                 self._upsert(batch, batch_id, days)
@@ -184,9 +181,8 @@ class WebsiteStream:
             batch.unpersist()
 
     def _upsert(self, batch: DataFrame, batch_id: int, days: list) -> None:
-        in_days = F.col("event_day").isin(days)
         if self.outputs & {"sessions", "rollup"}:
-            sessions = merged_sessions(self.session_parts.read().where(in_days))
+            sessions = merged_sessions(self.session_parts.read(days))
         if "sessions" in self.outputs:
             touched = batch.select("event_day", "session_id").distinct()
             changed = sessions.join(touched, [sessions["event_day"] == touched["event_day"],
@@ -194,7 +190,7 @@ class WebsiteStream:
                                     "left_semi")
             self.sessions.write(changed, batch_id)
         if self.outputs & {"top_recipe", "rollup"}:
-            top = merged_top_recipe(self.recipe_parts.read().where(in_days))
+            top = merged_top_recipe(self.recipe_parts.read(days))
         if "top_recipe" in self.outputs:
             self.top.write(top, batch_id)
         if "rollup" in self.outputs:

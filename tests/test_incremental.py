@@ -44,7 +44,7 @@ def test_restart_after_a_stop_between_log_and_progress(spark, tmp_path):
     new = activity.where((F.col("received_at") > F.lit(prev).cast("timestamp"))
                          & (F.col("received_at") <= F.lit(cutoffs[1]).cast("timestamp")))
     state.events.write(events.clean_events(new).withColumn("event_day", events.utc_date("event_timestamp")),
-                       p["runs"] + 1, partition_by=["event_day"])
+                       p["runs"] + 1)
     restarted = incremental.IncrementalRollup(spark, root)
     for c in cutoffs[1:]:
         restarted.run(activity, c)
