@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.geo import EARTH_RADIUS_M, METRES_PER_MILE, miles_between
-from larder.plans.places import gazetteer, place_rows
+from larder.plans.places import gazetteer, nearest_at_places, place_rows
 from larder.sources.tables import read_table
 
 # Savings up to this many miles do not count.
@@ -65,11 +65,7 @@ def new_supplier_sites(customers: DataFrame, addresses: DataFrame, suppliers: Da
               .groupBy("at").agg(F.count("*").alias("customers")))
     spots = groups.select("at", "customers", F.explode("at").alias("spot")).select("at", "customers", "spot.*")
 
-    # Both sides are gazetteer places, so this grows neither with customers nor with suppliers.
-    held = place_rows(suppliers, "supplier_city", "supplier_state", places).select(
-        F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")).distinct()
-    reach = (spots.select("lat", "lon").distinct().crossJoin(held)
-             .groupBy("lat", "lon").agg(F.min(miles_between("lat", "lon", "s_lat", "s_lon")).alias("reach")))
+    reach = nearest_at_places(places, suppliers).select("lat", "lon", F.col("miles").alias("reach")).distinct()
 
     present = spots.join(reach, ["lat", "lon"]).groupBy("at", "customers").agg(F.min("reach").alias("present"))
     nearest = (spots.join(sites_within(reach, sites), ["lat", "lon"])

@@ -11,11 +11,17 @@ CUSTOMER = "customer_id long, first_name string, last_name string, email string"
 ADDRESS = "address_id long, customer_id long, customer_city string, customer_state string"
 
 
+JOBS = {
+    "customer_duplicate_groups": customers.customer_duplicate_groups_job,
+    "customer_profile": customers.customer_profile_job,
+}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, folder):
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, name, folder):
     tables = data_dir(folder)
-    assert_same_rows(customers.customer_duplicate_groups_job(spark, tables), tables,
-                     reference_sql("customer_duplicate_groups"))
+    assert_same_rows(JOBS[name](spark, tables), tables, reference_sql(name))
 
 
 def groups(spark, people, addresses=()):

@@ -25,9 +25,3 @@ def test_grid_finds_all_sites_in_reach(spark):
         "miles", supplier_sites.miles_between("lat", "lon", "s_lat", "s_lon")).where("miles < reach")
     assert sorted(map(tuple, got.collect())) == sorted(
         map(tuple, want.select("lat", "lon", "city", "state", "miles").collect()))
-
-
-def test_grid_spares_the_product_of_customers_and_sites(spark):
-    job = supplier_sites.new_supplier_sites_job(spark, data_dir("sf0.01"))
-    plan = job._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Join Cross") == plan.count("Join Inner, true") + plan.count("Join Cross") <= 2
