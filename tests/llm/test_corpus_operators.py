@@ -116,6 +116,14 @@ def test_word_scores_match_plain_counts(spark, tmp_path, docs, rows):
         assert row["base_score"] == pytest.approx(plain) and row["score"] < 0
 
 
+def test_rows_with_a_repeated_or_no_id_are_scored_once_each(spark, tmp_path):
+    texts = [(1, "one two three"), (1, "four"), (None, "five six"), (None, None), (2, "seven")]
+    spark.createDataFrame(texts, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = text_scores.document_scores(spark, str(tmp_path)).collect()
+    assert sorted((row["doc_id"] or 0, row["n_tokens"]) for row in got) == [(0, 1), (0, 3), (1, 2), (1, 4), (2, 2)]
+    assert all(row["score"] < 0 and row["base_score"] < 0 for row in got)
+
+
 def test_quality_ledger_and_ablation(docs, rows):
     ledger = quality_rules.rule_ledger(docs, ["doc_id"]).cache()
     assert ledger.count() == len(rows)
