@@ -1,45 +1,50 @@
-"""Main text of web pages, by wrappers learned from pages of the same host.
+"""Main text of web pages, by wrappers learned from all pages of the same host.
 
 Pages of one host are built from one template. Their document trees are
-aligned by the tags that lead to each block: a text that unlike pages repeat in
-the same place is part of the template, and text that varies there is content.
-The wrapper learned this way decides what is left out of each page, inside
-article elements too. Tags and class names only narrow the choice: menus,
-forms, adverts and the like hold no content, and where a page has article
-elements, its content lies in them.
+aligned by the tags that lead to each block: a text that nearly all unlike
+pages of the host have in the same place is part of the template, and text
+that varies there is content. Headings always are content, as articles of one
+kind share them. Tags and class names narrow the choice first: menus, forms,
+adverts and the like hold no content, and where a page has article elements,
+its content lies in them.
 """
 
 from __future__ import annotations
 
 import functools
-import json
 import re
+import uuid
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from larder.llm.texts import read_pages, utf8
+from larder.llm.texts import ROWS_PER_CALL, read_pages, utf8
+from larder.session import shared_root
 
-# Pages per host that its wrapper is learned from, and how many of them must share a text.
-SAMPLE_PAGES = 8
-SHARED_BY = 3
-# Tables of up to so many characters are sent to every task that reads pages.
-SENT_CHARS = 8_000_000
+# A text is part of a host's template if at least this share of its unlike pages have it, and this many.
+SHARED_BY = 0.9
+LEAST_PAGES = 3
+# Pages that vary in less than this share of their text are versions of one article, not of one template.
+LEAST_VARYING = 0.25
 
 CONTENT_TAGS = {"article", "main"}
 CHROME_TAGS = {
     "head", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "button",
     "select", "textarea", "iframe", "svg", "canvas", "object", "dialog"}
-CHROME_NAMES = re.compile(
-    r"(^|[\s_-])(ads?|adverts?|advertisement|sponsored|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
-    r"header|masthead|footer|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|social|related|"
-    r"comments?|replies|disqus)($|[\s_-])", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Class names that mark such parts too, alone or together with words that only say where a part stands:
+# "site-header" is one, "article-header" and "no-sidebar" are not.
+CHROME_NAMES = set(
+    "ad ads advert adverts advertisement sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs "
+    "sidebar header masthead footer cookie cookies consent notice notices popup modal newsletter subscribe share "
+    "social related comment comments replies disqus".split())
+PLACE_NAMES = set(
+    "site page main global top bottom left right upper lower primary secondary bar box list section area block "
+    "container wrapper widget".split())
 VOID_TAGS = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE_TAGS = {
@@ -60,6 +65,17 @@ class Node:
     def __init__(self, tag: str, name: str = ""):
         self.tag, self.name, self.children = tag, name, []
 
+    def size(self) -> int:
+        """The characters of all text in the element, white space and what its tags rule out left aside."""
+        total, waiting = 0, [self]
+        while waiting:
+            for child in waiting.pop().children:
+                if isinstance(child, str):
+                    total += len("".join(child.split()))
+                elif child.tag not in CHROME_TAGS:
+                    waiting.append(child)
+        return total
+
 
 class TreeBuilder(HTMLParser):
     """Builds a page's tree; missing and stray end tags are put right the way browsers do."""
@@ -109,32 +125,55 @@ def parse(html: str) -> Node:
     return builder.root
 
 
-def is_chrome(node: Node) -> bool:
-    return node.tag in CHROME_TAGS or bool(node.name and node.tag != "body" and CHROME_NAMES.search(node.name))
-
-
-def content_roots(node: Node) -> list[Node]:
-    """The outermost article elements that do not lie in a menu, comment or the like."""
-    found, waiting = [], [node]
-    while waiting:
-        its = waiting.pop()
-        if isinstance(its, str) or is_chrome(its):
-            continue
-        if its.tag in CONTENT_TAGS:
-            found.append(its)
-        else:
-            waiting.extend(reversed(its.children))
-    return found
-
-
-def placed_blocks(html: str) -> Iterator[tuple[int, str]]:
+@functools.lru_cache(10_000)
+def names_chrome(names: str) -> bool:
+    """Whether any of some class names marks a menu, an advert or the like."""
+    for name in names.lower().split():
+        words = set(re.split("[-_]+", name)) - {""}
+        if words & CHROME_NAMES and words <= CHROME_NAMES | PLACE_NAMES:
+            return True
+    return False
+
+
+class Page:
+    """A page's tree, with the parts that cannot hold its main text."""
+
+    def __init__(self, html: str):
+        self.root = parse(html)
+        self.total: int | None = None
+
+    def is_chrome(self, node: Node) -> bool:
+        """Tags decide alone; a name does not if most of the page's text stands in the element."""
+        if node.tag in CHROME_TAGS:
+            return True
+        if not node.name or node.tag == "body" or not names_chrome(node.name):
+            return False
+        if self.total is None:
+            self.total = self.root.size()
+        return 2 * node.size() <= self.total
+
+    def content_roots(self) -> list[Node]:
+        """The outermost article elements that do not lie in a menu, comment or the like; without any, the page."""
+        found, waiting = [], [self.root]
+        while waiting:
+            its = waiting.pop()
+            if isinstance(its, str) or self.is_chrome(its):
+                continue
+            if its.tag in CONTENT_TAGS:
+                found.append(its)
+            else:
+                waiting.extend(reversed(its.children))
+        return found or [self.root]
+
+
+def placed_blocks(html: str) -> Iterator[tuple[int | None, str]]:
     """The blocks of a page that can hold content, in page order: each one's place and text.
 
-    A place is a number for the tags of the block elements around the text.
+    A place is a number for the tags of the block elements around the text, or None for a heading.
     """
-    page = parse(html)
+    page = Page(html)
     parts: list[str] = []
-    place = 0
+    place: int | None = 0
 
     def flush() -> Iterator[tuple[int, str]]:
         text = " ".join("".join(parts).split())
@@ -142,7 +181,7 @@ def placed_blocks(html: str) -> Iterator[tuple[int, str]]:
         if text:
             yield place, text
 
-    waiting: list = [x for root in reversed(content_roots(page) or [page]) for x in (None, (root, 0))]
+    waiting: list = [x for root in reversed(page.content_roots()) for x in (None, (root, 0))]
     while waiting:
         if (entry := waiting.pop()) is None:
             yield from flush()
@@ -154,80 +193,73 @@ def placed_blocks(html: str) -> Iterator[tuple[int, str]]:
             parts.append(its)
         elif its.tag == "br":
             parts.append(" ")
-        elif not is_chrome(its):
+        elif not page.is_chrome(its):
             if its.tag not in INLINE_TAGS:
                 yield from flush()
                 waiting.append(None)
-                around = zlib.crc32(f"/{its.tag}".encode("utf-8", "replace"), around)
+                around = None if around is None or its.tag in HEADINGS else zlib.crc32(
+                    f"/{its.tag}".encode("utf-8", "replace"), around)
             waiting.extend((child, around) for child in reversed(its.children))
     yield from flush()
 
 
-# The texts of a host's template, each with its place.
-Wrapper = frozenset[tuple[int, str]]
-
-
-def induce(pages: list[str]) -> Wrapper:
-    """The wrapper of one host: the texts that ``SHARED_BY`` unlike pages have in the same place."""
-    chosen: list[set[tuple[int, str]]] = []
-    for html in pages:
-        blocks = set(placed_blocks(html))
-        # Copies of one page say nothing about what a template is.
-        if not any(2 * len(blocks & other) > min(len(blocks), len(other)) for other in chosen):
-            chosen.append(blocks)
-    having = Counter(block for blocks in chosen for block in blocks)
-    return frozenset(block for block, n in having.items() if n >= SHARED_BY)
-
-
-def main_text(html: str | None, wrapper: Wrapper) -> str:
-    """The main text of a page: its blocks that are not part of the template, joined by an empty line."""
-    return "\n\n".join(block[1] for block in placed_blocks(html or "") if block not in wrapper)
-
-
 def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def sent_if_small(table: DataFrame) -> DataFrame:
-    """``table``, computed once and, if small, marked to be sent to the pages, so that these need not be shuffled."""
-    table = table.checkpoint()
-    size = sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in table.columns), F.lit(0))
-    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= SENT_CHARS else table
-
-
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host (``host``, ``wrapper``), learned from ``SAMPLE_PAGES`` of its pages, chosen by a hash."""
-    by_hash = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    chosen = (
-        pages.select("page_id", host_of(F.col("url")).alias("host")).where("page_id is not null")
-        .withColumn("at", F.row_number().over(by_hash)).where(F.col("at") <= SAMPLE_PAGES))
+def page_blocks(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url``, ``host`` and per page its ``blocks``: a key for place and text, and the text."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_PER_CALL):
+                part = batch.slice(at, ROWS_PER_CALL)
+                blocks = [[{"place": place, "text": text} for place, text in placed_blocks((html or b"").decode("utf-8"))]
+                          for html in utf8(part.column(2))]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.array(blocks, kind)], ["page_id", "url", "blocks"])
+
+    kind = pa.list_(pa.struct([("place", pa.int64()), ("text", pa.string())]))
+    found = pages.select("page_id", "url", "html").mapInArrow(
+        find, "page_id bigint, url string, blocks array<struct<place: bigint, text: string>>")
+    key = lambda block: F.when(block["place"].isNotNull(), F.xxhash64(block["place"], block["text"]))
+    return found.select("page_id", "url", host_of(F.col("url")).alias("host"), F.transform(
+        "blocks", lambda block: F.struct(key(block).alias("key"), block["text"].alias("text"))).alias("blocks"))
+
+
+def host_templates(blocks: DataFrame) -> DataFrame:
+    """Per host with a template, the keys of the blocks that nearly all its unlike pages have.
+
+    A host's list is no longer than a page has blocks. Pages are told apart by
+    their blocks, so copies of one page count once.
+    """
+    unlike = blocks.select("host", F.array_distinct("blocks.key").alias("keys"), F.xxhash64("blocks").alias("page")).distinct()
+    sizes = unlike.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    having = (unlike.select("host", F.explode("keys").alias("key")).where("key IS NOT NULL")
+              .groupBy("host", "key").agg(F.count("*").alias("n")))
+    return (having.join(sizes, "host").where(F.col("n") >= SHARED_BY * F.col("pages"))
+            .groupBy("host").agg(F.collect_list("key").alias("template")))
 
-    def learn(frame):
-        import pandas as pd
-        frame = frame.sort_values("at")
-        wrapper = json.dumps(sorted(induce([html for html in frame["html"] if html])))
-        return pd.DataFrame({"host": [frame["host"].iloc[0]], "wrapper": [wrapper]})
 
-    return (
-        pages.select("page_id", "html").join(sent_if_small(chosen), "page_id")
-        .groupBy("host").applyInPandas(learn, "host string, wrapper string"))
+def joined(blocks: Column) -> Column:
+    return F.array_join(F.transform(blocks, lambda block: block["text"]), "\n\n")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """Per row of ``pages``: ``page_id``, ``url`` and ``text``, the main text; empty where a page has none."""
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrapper_of = functools.lru_cache(256)(lambda text: frozenset(map(tuple, json.loads(text or "[]"))))
-        for batch in batches:
-            texts = [
-                main_text(None if html is None else html.decode("utf-8"), wrapper_of(wrapper))
-                for html, wrapper in zip(utf8(batch.column(2)), batch.column(3).to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    with_host = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    return (
-        with_host.join(sent_if_small(host_wrappers(pages)), "host", "left").select("page_id", "url", "html", "wrapper")
-        .mapInArrow(extract, "page_id bigint, url string, text string"))
+    """Per row of ``pages``: ``page_id``, ``url`` and ``text``, the main text; empty where a page has none.
+
+    Blocks are joined by an empty line. Null html gives an empty text, a null or
+    odd url counts as a host of its own, and repeated rows stay.
+    """
+    spark = pages.sparkSession
+    path = f"{shared_root(spark)}/page-blocks-{uuid.uuid4().hex}"
+    page_blocks(pages).write.parquet(path)  # pages are parsed only once
+    blocks, learned = (spark.read.parquet(path) for _ in range(2))
+    varying = F.filter("blocks", lambda block: block["key"].isNull() | ~F.array_contains("template", block["key"]))
+    wrapped = blocks.join(host_templates(learned), "host", "left").select(
+        "page_id", "url", joined(F.col("blocks")).alias("all"),
+        F.when(F.col("template").isNotNull(), joined(varying)).alias("varying"))
+    is_template = F.length("varying") >= LEAST_VARYING * F.length("all")
+    return wrapped.select("page_id", "url", F.when(is_template, F.col("varying")).otherwise(F.col("all")).alias("text"))
 
 
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

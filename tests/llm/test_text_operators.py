@@ -132,21 +132,44 @@ def test_suffix_tree_gives_probabilities_and_learns_contexts():
     assert np.allclose(tree(texts[:3])[2], tree(texts[2:3])[0])
 
 
-def test_wrappers_leave_out_what_pages_of_a_host_share():
+def main_texts(spark, pages):
+    """The main texts of some pages of one host, in order."""
+    rows = [(at, "https://user@Host.example:80/x", html) for at, html in enumerate(pages)]
+    found = page_text.page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    return [row["text"] for row in sorted(found.collect())]
+
+
+def test_wrappers_leave_out_what_pages_of_a_host_share(spark):
     page = lambda n: (f"<body><div>Site name</div><div><p>Story {n} &amp; more<p>part {n * 7}</div>"
                       f"<nav>menu {n}</nav><div>All rights reserved</div></body>")
-    wrapper = page_text.induce([page(n) for n in range(5)])
-    assert page_text.main_text(page(9), wrapper) == "Story 9 & more\n\npart 63"
-    copies = page_text.induce([page(1)] * 5)
-    assert "Story 1" in page_text.main_text(page(1), copies)
+    assert main_texts(spark, [page(n) for n in [*range(5), 9]])[5] == "Story 9 & more\n\npart 63"
+    assert all("Story 1" in text for text in main_texts(spark, [page(1)] * 5))
     article = "<article><h1>T</h1><p><b>a\n b<br>c</article><div class='comments'>x</div><footer>f</footer>"
-    assert page_text.main_text(article, wrapper) == "T\n\na b c"
-    assert page_text.main_text(None, wrapper) == page_text.main_text("", wrapper) == ""
+    assert main_texts(spark, [article, None, ""]) == ["T\n\na b c", "", ""]
 
 
 @pytest.mark.parametrize("tag", ["article", "main"])
-def test_wrappers_leave_out_what_articles_of_a_host_share(tag):
+def test_wrappers_leave_out_what_articles_of_a_host_share(spark, tag):
     page = lambda n: (f"<body><{tag}><h1>Story {n}</h1><div>Read this in our app</div>"
                       f"<p>part {n * 7} <b>and</b> more<p>end {n}</{tag}></body>")
-    wrapper = page_text.induce([page(n) for n in range(5)])
-    assert page_text.main_text(page(9), wrapper) == "Story 9\n\npart 63 and more\n\nend 9"
+    assert main_texts(spark, [page(n) for n in [*range(5), 9]])[5] == "Story 9\n\npart 63 and more\n\nend 9"
+
+
+def test_articles_keep_headings_and_harmless_class_names(spark):
+    page = lambda n: (
+        f"<div class='site-header'>Home</div><article class='post has-comments'><div class='article-header'>Soup {n}</div>"
+        f"<div class='content no-sidebar'><h2>Ingredients</h2><p>{n} beans at <span class='share-price'>{n} cents</span>"
+        f"<h2>Method</h2><p>Cook for {n} minutes</div><p>We use made-up notices</article><div class='main-nav'>Next</div>")
+    texts = main_texts(spark, [page(n) for n in range(8)])
+    assert texts == [f"Soup {n}\n\nIngredients\n\n{n} beans at {n} cents\n\nMethod\n\nCook for {n} minutes"
+                     for n in range(8)]
+
+
+def test_pages_keep_text_that_few_share_or_that_edits_leave_alike(spark):
+    prose = [" ".join(f"w{n}{at}" for at in range(40)) for n in range(6)]
+    edited = [f"<article>{''.join(f'<p>{text}' for text in prose)}<p>edit {n}</article>" for n in range(5)]
+    assert all(text.startswith("\n\n".join(prose)) for text in main_texts(spark, edited))
+    some = [f"<article><p>{prose[n % 6]} {n}<p>{'Shared by most' if n % 5 else 'Other'}</article>" for n in range(20)]
+    assert sum("Shared by most" in text for text in main_texts(spark, some)) == 16
+    named = "<body><p>short</p><div class='banner'><p>" + prose[0] + "</div></body>"
+    assert main_texts(spark, [named]) == ["short\n\n" + prose[0]]
