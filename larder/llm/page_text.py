@@ -28,6 +28,8 @@ from larder.session import shared_root
 # A text is part of a host's template if at least this share of its unlike pages have it, and this many.
 SHARED_BY = 0.9
 LEAST_PAGES = 3
+# Templates of up to this size are sent to every task that reads pages.
+SENT_BYTES = 8_000_000
 # Pages that vary in less than this share of their text are versions of one article, not of one template.
 LEAST_VARYING = 0.25
 
@@ -240,6 +242,13 @@ def host_templates(blocks: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.collect_list("key").alias("template")))
 
 
+def sent_if_small(templates: DataFrame) -> DataFrame:
+    """``templates``, worked out once and, if small, marked to be sent to the pages, so that these stay where they are."""
+    templates = templates.checkpoint()
+    size = templates.agg(F.sum(F.length("host") + 8 * F.size("template"))).first()[0] or 0
+    return F.broadcast(templates) if size <= SENT_BYTES else templates
+
+
 def joined(blocks: Column) -> Column:
     return F.array_join(F.transform(blocks, lambda block: block["text"]), "\n\n")
 
@@ -252,10 +261,10 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     path = f"{shared_root(spark)}/page-blocks-{uuid.uuid4().hex}"
-    page_blocks(pages).write.parquet(path)  # pages are parsed only once
+    page_blocks(pages).write.parquet(path, compression="zstd")  # pages are parsed only once
     blocks, learned = (spark.read.parquet(path) for _ in range(2))
     varying = F.filter("blocks", lambda block: block["key"].isNull() | ~F.array_contains("template", block["key"]))
-    wrapped = blocks.join(host_templates(learned), "host", "left").select(
+    wrapped = blocks.join(sent_if_small(host_templates(learned)), "host", "left").select(
         "page_id", "url", joined(F.col("blocks")).alias("all"),
         F.when(F.col("template").isNotNull(), joined(varying)).alias("varying"))
     is_template = F.length("varying") >= LEAST_VARYING * F.length("all")
