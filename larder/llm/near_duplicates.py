@@ -250,6 +250,14 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group; rows that are linked with nothing stay."""
+    """``docs`` with one row of each near-duplicate group; rows that are linked with nothing stay.
+
+    Rows that repeat an id are versions of one document, so one of them stays at most.
+    """
     dropped = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # Only rows with a repeated id are compared, so other texts stay where they are.
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where(
+        "doc_id IS NOT NULL AND n > 1").select("doc_id")
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
+        kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))

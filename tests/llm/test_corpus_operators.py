@@ -60,7 +60,8 @@ def test_near_duplicates_match_all_pairs(docs, rows):
             assert (row["n_shingles"], row["component_id"]) == (len(sets[row["doc_id"]]), group[row["doc_id"]])
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == set(group.values()) | {None}
+    ids = [r["doc_id"] for r in kept.collect()]
+    assert set(ids) == set(group.values()) | {None} and len(ids) == len(set(ids))  # one row of a repeated id
 
 
 def test_near_duplicates_are_found_among_many_texts_with_a_common_passage(spark):
