@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import utc_date
@@ -10,6 +10,7 @@ from larder.functions.json import object_field_as_text, parse_json_lenient
 from larder.functions.text import normalize_key
 from larder.operators.ranking import arg_max_count
 from larder.plans.events import EVENT_COLUMNS
+from larder.plans.recipes import recipe_tag_index
 from larder.sources.tables import read_table
 
 
@@ -51,13 +52,16 @@ def views_by_search(events: DataFrame) -> DataFrame:
             .select("session_id", F.col("last").alias("searched_at"), "recipe_id").distinct())
 
 
+def counted_searches(events: DataFrame) -> DataFrame:
+    """Searches with a term; those of one session, time and term, which lead to the same views, are one row."""
+    return (events.where("event = 'search' AND term IS NOT NULL")
+            .groupBy("term", "session_id", F.col("event_timestamp").alias("searched_at")).agg(F.count("*").alias("n")))
+
+
 def search_term_outcomes(activity: DataFrame) -> DataFrame:
     """Per search term: searches, those that led to a recipe view, and the recipe most of them led to."""
     events = searches_and_views(activity)
-    searches = events.where("event = 'search' AND term IS NOT NULL").select(
-        "term", "session_id", F.col("event_timestamp").alias("searched_at"))
-    # Searches of one session, time and term lead to the same views.
-    searches = searches.groupBy("term", "session_id", "searched_at").agg(F.count("*").alias("n"))
+    searches = counted_searches(events)
     views = views_by_search(events)
     seen = views.select("session_id", "searched_at").distinct().withColumn("seen", F.lit(True))
     totals = searches.join(seen, ["session_id", "searched_at"], "left").groupBy("term").agg(
@@ -68,5 +72,38 @@ def search_term_outcomes(activity: DataFrame) -> DataFrame:
     return totals.join(top, "term", "left").select("term", "num_searches", "num_with_view", "top_recipe_id")
 
 
+def words_of(text: Column) -> Column:
+    """The distinct words of a text: runs of letters, combining marks and digits, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
+
+
+def search_catalog_gaps(activity: DataFrame, recipe: DataFrame) -> DataFrame:
+    """Search terms whose words no single recipe has in its name and tags, with the words that none has.
+
+    A term is compared only with the recipes that have its rarest word.
+    """
+    terms = (counted_searches(searches_and_views(activity)).groupBy("term").agg(F.sum("n").alias("num_searches"))
+             .withColumn("words", words_of(F.col("term"))).where(F.size("words") > 0))
+    texts = recipe.select("recipe_id", F.col("recipe_name").alias("text")).union(
+        recipe_tag_index(recipe).select("recipe_id", "recipe_tag"))
+    recipes = (texts.select("recipe_id", F.explode(words_of(F.col("text"))).alias("word"))
+               .groupBy("recipe_id").agg(F.collect_set("word").alias("has")))
+    by_word = recipes.select(F.explode("has").alias("word"), "has")
+    spread = by_word.groupBy("word").agg(F.count("*").alias("n"))
+
+    known = (terms.select("term", F.explode("words").alias("word")).join(spread, "word", "left").groupBy("term").agg(
+        F.sort_array(F.collect_set(F.when(F.col("n").isNull(), F.col("word")))).alias("missing_words"),
+        F.min(F.struct("n", "word"))["word"].alias("rarest")))
+    asked = terms.join(known, "term")
+    answers = (F.col("asked.rarest") == F.col("r.word")) & (
+        F.size(F.array_except(F.col("asked.words"), F.col("r.has"))) == 0)
+    return (asked.alias("asked").join(by_word.alias("r"), answers, "left_anti")
+            .select("term", "num_searches", "missing_words"))
+
+
+def search_catalog_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search_catalog_gaps(*(read_table(spark, tables_dir, name) for name in ("website_activity", "recipe")))
+
+
 def search_term_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_term_outcomes(read_table(spark, tables_dir, "website_activity"))

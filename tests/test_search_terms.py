@@ -8,11 +8,34 @@ from larder.plans.reference_sql import reference_sql
 from tests.oracle import assert_same_rows, data_dir
 
 
+JOBS = {
+    "search_term_outcomes": search_terms.search_term_outcomes_job,
+    "search_catalog_gaps": search_terms.search_catalog_gaps_job,
+}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, folder):
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, name, folder):
     tables = data_dir(folder)
-    assert_same_rows(search_terms.search_term_outcomes_job(spark, tables), tables,
-                     reference_sql("search_term_outcomes"))
+    assert_same_rows(JOBS[name](spark, tables), tables, reference_sql(name))
+
+
+def test_a_term_needs_all_its_words_in_one_recipe(spark):
+    """Made-up searches against a catalog of three recipes."""
+    terms = ["One-Pot soup", "soup soup!", "pot pie", "crème", "creme", "pots", "??", "vegan pie xyz abc"]
+    now = dt.datetime(2026, 10, 1)
+    activity = spark.createDataFrame(
+        [(f"e{at}", "s", None, now, json.dumps({"event": "search", "search_term": term}), now)
+         for at, term in enumerate([*terms, "pots"])],
+        "event_id string, session_id string, user_id string, event_timestamp timestamp, "
+        "event_details string, received_at timestamp")
+    recipe = spark.createDataFrame(
+        [("1", "Soup in one pot", '["quick"]', 1), ("2", "Pie", '["VEGAN", " Crème"]', 1), ("3", None, "[cut", 1)],
+        "recipe_id string, recipe_name string, tag_list string, minutes int")
+    got = sorted(map(tuple, search_terms.search_catalog_gaps(activity, recipe).collect()))
+    assert got == [("creme", 1, ["creme"]), ("pot pie", 1, []), ("pots", 2, ["pots"]),
+                   ("vegan pie xyz abc", 1, ["abc", "xyz"])]
 
 
 def test_views_belong_to_the_search_before_them(spark):
