@@ -16,7 +16,6 @@ import os
 import re
 import uuid
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,22 +88,22 @@ class PieceTokens:
         return self.model.encode(words, num_threads=1)
 
 
-def ends(ids: list[int], token_bytes: dict[int, bytes]) -> list[int]:
-    at, found = 0, []
-    for i in ids:
-        at += len(token_bytes[i])
-        found.append(at)
-    return found
-
-
-def groups(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]
+def groups(a_ids: list[int], a_bytes: list[bytes], b_ids: list[int], b_bytes: list[bytes]
            ) -> Iterator[tuple[list[int], list[int]]]:
-    """The ids of both sides between two places where tokens of both end."""
+    """The ids of both sides between two places where tokens of both end; both sides stand for the same bytes."""
     a = b = 0
-    for cut in sorted(set(a_ends).intersection(b_ends)):
-        next_a, next_b = a_ends.index(cut, a) + 1, b_ends.index(cut, b) + 1
-        yield a_ids[a:next_a], b_ids[b:next_b]
-        a, b = next_a, next_b
+    while a < len(a_ids):
+        first_a, first_b = a, b
+        ahead = len(a_bytes[a]) - len(b_bytes[b])
+        a, b = a + 1, b + 1
+        while ahead:
+            if ahead < 0:
+                ahead += len(a_bytes[a])
+                a += 1
+            else:
+                ahead -= len(b_bytes[b])
+                b += 1
+        yield a_ids[first_a:a], b_ids[first_b:b]
 
 
 class LinkedWords:
@@ -127,16 +126,22 @@ class LinkedWords:
     def add(self, words: list[str]) -> None:
         for word, a_ids, b_ids in zip(words, self.a(words), self.b(words)):
             text = b" " + word.encode()
-            changed = any(b"".join(map(side.bytes.__getitem__, ids)) != text
-                          for side, ids in ((self.a, a_ids), (self.b, b_ids)))
-            found = [] if changed else list(groups(
-                a_ids, ends(a_ids, self.a.bytes), b_ids, ends(b_ids, self.b.bytes)))
-            links = Counter(x << ID_BITS | y for a, b in found for x in a for y in b)
+            a_bytes = [self.a.bytes[i] for i in a_ids]
+            b_bytes = [self.b.bytes[i] for i in b_ids]
+            changed = b"".join(a_bytes) != text or b"".join(b_bytes) != text
+            n_links, shown, links = 0, [], {}
+            for a, b in () if changed else groups(a_ids, a_bytes, b_ids, b_bytes):
+                n_links += len(a) * len(b)
+                shown.append(f"{a[0] if len(a) == 1 else ','.join(map(str, a))}|"
+                             f"{b[0] if len(b) == 1 else ','.join(map(str, b))}")
+                for x in a:
+                    for y in b:
+                        pair = x << ID_BITS | y
+                        links[pair] = links.get(pair, 0) + 1
             self.at[word] = len(self.at)
-            self.groups.append(";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in found))
-            self.numbers.extend(
-                (len(a_ids), len(b_ids), len(found), links.total(), changed, bool(NO_START.match(word))))
-            self.pairs.extend(links.keys())
+            self.groups.append(";".join(shown))
+            self.numbers.extend((len(a_ids), len(b_ids), len(shown), n_links, changed, NO_START.match(word) is not None))
+            self.pairs.extend(links)
             self.times.extend(links.values())
             self.starts.append(len(self.pairs))
             self.chars += len(word)
