@@ -8,31 +8,37 @@ candidate pair is confirmed on the full shingle sets.
 
 Exact copies are folded into one representative first. Within a bucket of
 equal bands, members are first compared with a central member, not with each
-other, so large groups are linked by work that grows with their size. What is
-then still in different groups is compared pair by pair. For that, crowded
-buckets are split by the rare shingles that two similar texts must share, so
-texts that only have a common passage do not all meet each other.
+other, so large groups are linked by work that grows with their size. A text
+starts with its few largest buckets: they join most groups, and the other
+buckets then only bring together what is still apart. What is in different
+groups after that is compared pair by pair. For that, crowded buckets are split
+by the rare shingles that two similar texts must share, so texts that only have
+a common passage do not all meet each other.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from larder.operators.components import connected_components
 from larder.llm.shingles import Shingler, mixed
-from larder.llm.texts import read_documents, with_text_column
+from larder.llm.texts import ROWS_PER_CALL, read_documents, with_text_column
 
 RING = 1 << 20
 BANDS, ROWS = 32, 4
 SIMILAR = 0.75
 # Buckets with more members are split by rare shingles before members meet pair by pair.
 CROWD = 32
+# Each text first meets the central members of this many of its buckets, the largest ones.
+FIRST_BUCKETS = 3
+# Shingles are counted in this many slots to tell common ones from rare ones.
+SLOTS = 1 << 18
 
 
 @functools.cache
@@ -98,7 +104,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("s"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("t"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "s", "t").mapInArrow(confirm, "a bigint, b bigint")
+    # Many pairs share their ``b``; its set then repeats in neighbouring rows, which a shuffle compresses well.
+    return pairs.join(two, "b").join(one, "a").select("a", "b", "s", "t").mapInArrow(confirm, "a bigint, b bigint")
 
 
 def are_similar(a: bytes, b: bytes) -> bool:
@@ -109,32 +116,59 @@ def are_similar(a: bytes, b: bytes) -> bool:
     return both >= SIMILAR * (len(one) + len(two) - both)
 
 
+def slots_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def slot_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all ``sets`` fall into each slot; its size does not depend on the data."""
+    def count(batches):
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+            counts += np.bincount(slots_of(shingles), minlength=SLOTS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["slot", "n"])
+
+    table = sets.select("shingles").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(
+        F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
 def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Per row of ``members`` (``doc_id``, ``n``, ``group``): a row for each ``key`` by which it meets similar ones.
 
-    A text's shingles are put in order, those in the fewest members first, and
-    ``at`` is a shingle's place. Two similar texts always share one among the
-    first quarter of each, so later ones are left out.
+    All texts put their shingles in the same order, those of the emptiest slots
+    first, and ``at`` is a shingle's place. Two similar texts always share one
+    among the first quarter of each, whatever the order, so later ones are left
+    out. The slots only see to it that common passages come last.
     """
-    def unpack(batches):
+    sets = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "shingles").checkpoint()
+    counts = sets.sparkSession.sparkContext.broadcast(slot_counts(sets))
+
+    def first_quarter(batches):
         for batch in batches:
-            packed = batch.column(1).to_pylist()
-            sizes = np.array([len(s) // 8 for s in packed], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
-                 pa.array(np.frombuffer(b"".join(packed), np.int64))], ["doc_id", "key"])
-
-    every = sets.join(members, "doc_id", "left_semi").select("doc_id", "shingles").mapInArrow(
-        unpack, "doc_id bigint, key bigint").checkpoint()
-    shared = every.groupBy("key").agg(F.count(F.lit(1)).alias("having")).where("having > 1")
-    # Shingles that no other member has come first, so only their number matters.
-    rarest_first = Window.partitionBy("doc_id").orderBy("having", "key")
-    n_shared = F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
+            for at in range(0, batch.num_rows, ROWS_PER_CALL):
+                part = batch.slice(at, ROWS_PER_CALL)
+                keys, places = [], []
+                for packed in part.column(1).to_pylist():
+                    shingles = np.frombuffer(packed, np.uint64)
+                    having = counts.value[slots_of(shingles)]
+                    order = np.lexsort((shingles, having))[:len(shingles) - math.ceil(SIMILAR * len(shingles)) + 1]
+                    # No other text has a shingle that is alone in its slot.
+                    order, place = order[having[order] > 1], np.flatnonzero(having[order] > 1) + 1
+                    keys.append(shingles[order].view(np.int64))
+                    places.append(place)
+                rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(rows)), pa.array(np.concatenate(keys)),
+                     pa.array(np.concatenate(places).astype(np.int32))], ["doc_id", "key", "at"])
+
     return (
-        every.join(shared, "key").withColumns({"at": F.row_number().over(rarest_first), "n_shared": n_shared})
-        .join(members, "doc_id").withColumn("at", F.expr("at + n - n_shared"))
-        .where(F.col("n") - F.col("at") + 1 >= SIMILAR * F.col("n"))
-        .select("key", "doc_id", "n", "group", "at"))
+        sets.mapInArrow(first_quarter, "doc_id bigint, key bigint, at int").join(members, "doc_id")
+        .select("key", "doc_id", "n", "group", "at").checkpoint())
 
 
 def pairs_across_groups(rows: DataFrame) -> DataFrame:
@@ -170,6 +204,45 @@ def remaining_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs_across_groups(rows if crowded.isEmpty() else rows.union(rare_shingles(crowded, sets)))
 
 
+def buckets_of(texts: DataFrame) -> DataFrame:
+    """The buckets that rows of ``texts`` (``doc_id``, ``n``, ``keys``) share with others: a row per text and ``key``.
+
+    ``met`` is how often a text meets others in all its buckets, and ``place``
+    orders a text's buckets from the largest down.
+    """
+    members = texts.select("doc_id", "n", F.explode("keys").alias("key"))
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return (
+        members.join(sizes, "key").groupBy("doc_id", "n")
+        .agg(F.sort_array(F.collect_set(F.struct("size", "key")), asc=False).alias("own"))
+        .select("doc_id", "n", F.expr("aggregate(own.size, 0L, (x, y) -> x + y)").alias("met"),
+                F.posexplode("own").alias("place", "bucket"))
+        .select("bucket.key", "doc_id", "n", "met", "place"))
+
+
+def with_groups(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``rows`` with the ``group`` of each ``doc_id``, which is the id itself before it is linked."""
+    rows = rows.drop("group")
+    if groups is None:
+        return rows.withColumn("group", F.col("doc_id"))
+    groups = groups.withColumnsRenamed({"id": "doc_id", "component": "group"})
+    return rows.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+
+
+def merged_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``groups`` after adding ``links``.
+
+    Where one ``a`` is linked with several ``b``, these are linked with the
+    smallest of them instead, which joins the same texts by far fewer links.
+    """
+    lowest = links.groupBy("a").agg(F.min("b").alias("m"))
+    links = lowest.select("a", F.col("m").alias("b")).union(
+        links.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+    if groups is not None:
+        links = links.union(groups.select(F.col("id").alias("a"), F.col("component").alias("b")))
+    return connected_components(links)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is linked to.
 
@@ -181,60 +254,52 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = with_signatures(docs).checkpoint()
     usable = signed.where("doc_id is not null and n > 0")
     copies = usable.groupBy("x", "y").agg(F.min("doc_id").alias("first"))
-    members = (
-        usable.join(copies.select(F.col("first").alias("doc_id"), F.lit(True).alias("is_first")).distinct(), "doc_id")
-        .select("doc_id", "n", F.explode("keys").alias("key")))
-    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = members.join(sizes, "key").distinct()
-    met = shared.groupBy("doc_id").agg(F.sum("size").alias("met"))
-    buckets = shared.join(met, "doc_id").select("key", "doc_id", "n", "met").checkpoint()
+    firsts = copies.select(F.col("first").alias("doc_id")).distinct()
+    buckets = buckets_of(usable.join(firsts, "doc_id", "left_semi")).checkpoint()
     sets = with_shingles(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")).checkpoint()
 
-    links, tested, rounds = None, None, 0
-    rows = buckets.withColumns({"group": F.col("doc_id"), "waits": F.lit(True)})
-    while True:
-        # Each bucket's most central member that no earlier central member was linked with.
-        central = rows.where("waits").groupBy("key").agg(
-            F.max(F.struct("met", "doc_id", "n", "group")).alias("hub"))
-        rows = rows.join(central, "key")
+    groups, tested = None, None
+
+    def meet_central(rows: DataFrame) -> tuple[DataFrame, bool]:
+        """``rows`` with each bucket's ``hub``, its most central member that waits, and whether links were found."""
+        nonlocal groups, tested
+        hubs = rows.where("waits").groupBy("key").agg(F.max(F.struct("met", "doc_id", "n", "group")).alias("hub"))
+        rows = rows.join(hubs, "key")
         pairs = (
-            rows.where("group <> hub.group and least(n, hub.n) >= 0.75 * greatest(n, hub.n)")
-            .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
-            .distinct())
+            rows.where(f"group <> hub.group and least(n, hub.n) >= {SIMILAR} * greatest(n, hub.n)")
+            .select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
+        tested = pairs if tested is None else tested.union(pairs)
         found = similar_pairs(pairs, sets).checkpoint()
-        rounds += 1
-        is_new = not found.isEmpty()
-        if is_new:
-            links = found if links is None else links.union(found)
-            groups = connected_components(links)
-        if rounds > 1 and not is_new:
+        if found.isEmpty():
+            return rows, False
+        groups = merged_groups(groups, found)
+        return rows, True
+
+    meet_central(with_groups(buckets.where(F.col("place") < FIRST_BUCKETS), None).withColumn("waits", F.lit(True)))
+    rows = with_groups(buckets, groups).withColumn("waits", F.lit(True))
+    while True:
+        rows, is_new = meet_central(rows)
+        if not is_new:
             break
-        tested = pairs if tested is None else tested.union(pairs)
-        if links is not None:
-            rows = rows.drop("group").join(groups.withColumnsRenamed({"id": "doc_id", "component": "group"}), "doc_id", "left")
-            rows = rows.withColumn("group", F.coalesce("group", "doc_id"))
         # A member has waited long enough once it is the central one or linked with it.
-        met_hub = rows.where("doc_id = hub.doc_id").select("key", F.col("group").alias("hub_group"))
+        rows = with_groups(rows, groups)
+        met_hub = rows.where("doc_id = hub.doc_id").select("key", F.col("group").alias("hub_group")).distinct()
         rows = (
             rows.join(met_hub, "key").withColumn("waits", F.expr("waits and group <> hub_group"))
             .drop("hub", "hub_group").checkpoint())
 
     # Members that wait, and members linked with different central ones, have not all met.
-    rows = buckets.withColumn("group", F.col("doc_id"))
-    if links is not None:
-        rows = buckets.join(groups.withColumnsRenamed({"id": "doc_id", "component": "group"}), "doc_id", "left")
-        rows = rows.withColumn("group", F.coalesce("group", "doc_id"))
-    pairs = remaining_pairs(rows, sets).join(tested, ["a", "b"], "left_anti")
+    both_ways = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = remaining_pairs(with_groups(buckets, groups), sets).join(both_ways, ["a", "b"], "left_anti")
     found = similar_pairs(pairs.checkpoint(), sets).checkpoint()
     if not found.isEmpty():
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
+        groups = merged_groups(groups, found)
 
     grouped = signed.join(copies, ["x", "y"], "left")
-    if links is not None:
+    if groups is not None:
         grouped = grouped.join(groups, grouped["first"] == groups["id"], "left")
     else:
         grouped = grouped.withColumn("component", F.lit(None).cast("long"))
