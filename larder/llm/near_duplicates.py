@@ -259,39 +259,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = with_shingles(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")).checkpoint()
 
     groups, tested = None, None
-
-    def meet_central(rows: DataFrame) -> tuple[DataFrame, bool]:
-        """``rows`` with each bucket's ``hub``, its most central member that waits, and whether links were found."""
-        nonlocal groups, tested
-        hubs = rows.where("waits").groupBy("key").agg(F.max(F.struct("met", "doc_id", "n", "group")).alias("hub"))
-        rows = rows.join(hubs, "key")
+    for n_buckets in (FIRST_BUCKETS, BANDS):
+        rows = with_groups(buckets.where(F.col("place") < n_buckets), groups)
+        # The most central member of each bucket that still holds different groups.
+        hubs = rows.groupBy("key").agg(
+            F.max(F.struct("met", "doc_id", "n", "group")).alias("hub"),
+            (F.min("group") < F.max("group")).alias("is_open")).where("is_open")
         pairs = (
-            rows.where(f"group <> hub.group and least(n, hub.n) >= {SIMILAR} * greatest(n, hub.n)")
+            rows.join(hubs, "key").where(f"group <> hub.group and least(n, hub.n) >= {SIMILAR} * greatest(n, hub.n)")
             .select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
         tested = pairs if tested is None else tested.union(pairs)
         found = similar_pairs(pairs, sets).checkpoint()
-        if found.isEmpty():
-            return rows, False
-        groups = merged_groups(groups, found)
-        return rows, True
-
-    meet_central(with_groups(buckets.where(F.col("place") < FIRST_BUCKETS), None).withColumn("waits", F.lit(True)))
-    rows = with_groups(buckets, groups).withColumn("waits", F.lit(True))
-    while True:
-        rows, is_new = meet_central(rows)
-        if not is_new:
-            break
-        # A member has waited long enough once it is the central one or linked with it.
-        rows = with_groups(rows, groups)
-        met_hub = rows.where("doc_id = hub.doc_id").select("key", F.col("group").alias("hub_group")).distinct()
-        rows = (
-            rows.join(met_hub, "key").withColumn("waits", F.expr("waits and group <> hub_group"))
-            .drop("hub", "hub_group").checkpoint())
-
-    # Members that wait, and members linked with different central ones, have not all met.
+        if not found.isEmpty():
+            groups = merged_groups(groups, found)
+
+    # Members that are linked with different central ones, or with none, have not all met.
     both_ways = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = remaining_pairs(with_groups(buckets, groups), sets).join(both_ways, ["a", "b"], "left_anti")
     found = similar_pairs(pairs.checkpoint(), sets).checkpoint()
