@@ -40,6 +40,12 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
             " is hereby granted"),
     ("gpl-2", "licensed under the [terms of the] gnu general public license [v] [version] 2 [0] [only]"),
     ("gpl-3", "licensed under the [terms of the] gnu general public license [v] [version] 3 [0] [only]"),
+    ("gpl-2", "gnu general public license v2 [0]"),
+    ("gpl-3", "gnu general public license v3 [0]"),
+    ("gpl-2", "gpl v2 [0]"),
+    ("gpl-3", "gpl v3 [0]"),
+    ("gpl-2", "is free software you can redistribute it and or modify it under the terms of the gnu general"
+              " public license as published by the free software foundation either version 2 of the license"),
     ("gpl-3", "is free software you can redistribute it and or modify it under the terms of the gnu general"
               " public license as published by the free software foundation either version 3 of the license"),
     ("lgpl-3", "licensed under the [terms of the] gnu lesser general public license [v] [version] 3 [0] [only]"),

@@ -73,6 +73,11 @@ def test_licence_templates_allow_only_marked_changes():
     assert labels("licensed under the terms of the GNU General Public License v 3") == ["gpl-3"]
     assert labels("licensed under the new GNU General Public License 3") == []
     assert labels("Released under the MIT-style License") == []
+    assert labels("GNU General Public License v2") == ["gpl-2"]
+    assert labels("Dual licence: GPL v3 or commercial") == ["gpl-3"]
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
+              " Public License as published by the Free Software Foundation; either version {} of the License")
+    assert [labels(notice.format(n)) for n in (1, 2, 3)] == [[], ["gpl-2"], ["gpl-3"]]
     assert match(None) == (0, [])
     automaton = licenses.compile_template("x", "a <2> b [c [d]] e")
     for text, length in [("a z b e", 4), ("a z z b c e", 6), ("a b e", 0), ("a z b c d e", 6), ("a z b d e", 0)]:
