@@ -8,13 +8,12 @@ events of all others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.dates import whole_seconds_between
-from larder.plans.events import (EVENT_COLUMNS, activity_problems, clean_events,
-                                 daily_rollup_from_parts, timed_events)
-from larder.functions.json import json_object_problem
+from larder.functions.dates import utc_date, whole_seconds_between
+from larder.plans.events import (EVENT_COLUMNS, checked_activity, daily_rollup_from_parts,
+                                 extract_event_fields, timed_events)
 from larder.operators.ranking import arg_max_count
 from larder.sources.sinks import BatchLog, DayLog
 from larder.sources.tables import SCHEMAS, flat_schema
@@ -44,17 +43,28 @@ def activity_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 
 
-def events_of(raw: DataFrame) -> DataFrame:
-    """Distinct clean events of a batch that have a timestamp, with their UTC ``event_day``."""
-    return timed_events(clean_events(raw))
-
-
 def not_stored(rows: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
     """The rows that ``stored`` does not hold yet; NULLs in ``columns`` equal each other."""
     same = [rows[c].eqNullSafe(stored[c]) for c in columns]
     return rows.join(stored, same, "left_anti")
 
 
+def new_events(rows: DataFrame, stored: DataFrame, *kept: Column) -> DataFrame:
+    """The distinct events of ``rows`` that ``stored`` does not hold, with the aggregates ``kept``.
+
+    Repeats within the rows and among the stored events are found in one grouping.
+    """
+    both = rows.withColumn("_stored", F.lit(False)).unionByName(
+        stored.select(*rows.columns, F.lit(True).alias("_stored")))
+    return (both.groupBy(*EVENT_COLUMNS, "event_day").agg(F.bool_or("_stored").alias("_stored"), *kept)
+            .where(~F.col("_stored")).drop("_stored"))
+
+
+def days_of(batch: DataFrame) -> list:
+    """The UTC days of a batch's events, None included."""
+    return [row.day for row in batch.select(utc_date("event_timestamp").alias("day")).distinct().collect()]
+
+
 # ---------------------------------------------------------------- partial aggregates
 
 def session_parts(events: DataFrame) -> DataFrame:
@@ -64,11 +74,12 @@ def session_parts(events: DataFrame) -> DataFrame:
                  F.count_if(F.col("event") == "view_recipe").alias("views")))
 
 
-def merged_sessions(parts: DataFrame) -> DataFrame:
-    """Session metrics from any number of partial rows per (day, session)."""
+def merged_sessions(parts: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Session metrics from any number of partial rows per (day, session), for the groups that are ``wanted``."""
     m = (parts.groupBy("event_day", "session_id")
          .agg(F.min("first_at").alias("session_start"), F.max("last_at").alias("session_end"),
-              F.sum("searches").alias("_s"), F.sum("views").alias("_v")))
+              F.sum("searches").alias("_s"), F.sum("views").alias("_v"),
+              (F.lit(True) if wanted is None else wanted).alias("_wanted")).where("_wanted"))
     return m.select("event_day", "session_id", "session_start", "session_end",
                     whole_seconds_between("session_start", "session_end").alias("session_length_in_seconds"),
                     F.nullif(F.col("_s"), F.lit(0)).alias("num_search_events"),
@@ -149,21 +160,24 @@ class WebsiteStream:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Quarantine a batch's unreadable rows, if asked to, and load the events of all others."""
-        if "quarantine" in self.outputs:
-            self.quarantine.write(activity_problems(batch), batch_id)
-            batch = batch.where(json_object_problem("event_details").isNull())
-        if self._needs_events():
-            events = events_of(batch).persist()
-            try:
-                # Only the days that the batch's events fall on are read.
-                days = [r.event_day for r in events.select("event_day").distinct().collect()]
-                stored = self.events.read(days).where(F.col("batch") != batch_id)
-                fresh = not_stored(events, stored.select(*EVENT_COLUMNS), EVENT_COLUMNS)
-                self.events.write(fresh, batch_id)
-            finally:
-                events.unpersist()
-            if self.outputs - {"quarantine", "events"}:
-                self.handle_events(self.events.read(days).where(F.col("batch") == batch_id), batch_id)
+        if "quarantine" not in self.outputs:
+            self._load(extract_event_fields(batch), days_of(batch), batch_id)
+            return
+        rows = checked_activity(batch).persist()
+        try:
+            self.quarantine.write(rows.where("reason IS NOT NULL").select(*QUARANTINE.fieldNames()), batch_id)
+            if self._needs_events():
+                self._load(rows.where("reason IS NULL").select(*EVENT_COLUMNS), days_of(rows), batch_id)
+        finally:
+            rows.unpersist()
+
+    def _load(self, rows: DataFrame, days: list, batch_id: int) -> None:
+        """Store the events of ``rows`` that are new. Only the days that they fall on are read."""
+        days = [day for day in days if day is not None]
+        stored = self.events.read(days).where(F.col("batch") != batch_id)
+        self.events.write(new_events(timed_events(rows), stored), batch_id)
+        if self.outputs - {"quarantine", "events"}:
+            self.handle_events(self.events.read(days).where(F.col("batch") == batch_id), batch_id)
 
     def handle_events(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -176,18 +190,17 @@ class WebsiteStream:
                 self.hour_parts.write(hour_parts(batch), batch_id)
             days = [r.event_day for r in batch.select("event_day").distinct().collect()]
             if days:
-                self._upsert(batch, batch_id, days)
+                self._upsert(batch_id, days)
         finally:
             batch.unpersist()
 
-    def _upsert(self, batch: DataFrame, batch_id: int, days: list) -> None:
+    def _upsert(self, batch_id: int, days: list) -> None:
         if self.outputs & {"sessions", "rollup"}:
-            sessions = merged_sessions(self.session_parts.read(days))
+            parts = self.session_parts.read(days)
+            sessions = merged_sessions(parts)
         if "sessions" in self.outputs:
-            touched = batch.select("event_day", "session_id").distinct()
-            changed = sessions.join(touched, [sessions["event_day"] == touched["event_day"],
-                                              sessions["session_id"].eqNullSafe(touched["session_id"])],
-                                    "left_semi")
+            # Sessions that the batch added to have one of its parts.
+            changed = merged_sessions(parts, F.max("batch") == batch_id)
             self.sessions.write(changed, batch_id)
         if self.outputs & {"top_recipe", "rollup"}:
             top = merged_top_recipe(self.recipe_parts.read(days))

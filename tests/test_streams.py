@@ -5,7 +5,7 @@ import datetime as dt
 from larder.plans.events import EVENT_COLUMNS, activity_problems, clean_events
 from larder.sources.tables import SCHEMAS
 from larder.streaming.activity import run_active_users_stream
-from larder.streaming.website import run_website_stream
+from larder.streaming.website import EVENTS, new_events, run_website_stream
 
 NOON = dt.datetime(2026, 9, 10, 12)
 
@@ -46,6 +46,15 @@ def test_quarantine_feeds_the_event_load(spark, tmp_path):
     assert [r["event_id"] for r in stream.event_table().collect()] == ["a"]
 
 
+def test_repeats_are_found_without_a_join(spark):
+    """Made-up events, one of them stored and one delivered twice."""
+    day = NOON.date()
+    rows = spark.createDataFrame([(name, None, None, NOON, "search", None, day) for name in "abb"], EVENTS)
+    fresh = new_events(rows, rows.where("event_id = 'a'"))
+    assert [tuple(row) for row in fresh.collect()] == [("b", None, None, NOON, "search", None, day)]
+    assert "Join" not in fresh._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_active_users_count_late_loads_once(spark, tmp_path):
     day = NOON.date()
     batches = [[(1, day, NOON), (2, day + dt.timedelta(days=90), NOON)], [(1, day, NOON), (3, day, NOON)], [(4, None, NOON)]]
