@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.dates import utc_date
-from larder.functions.json import json_object_problem
-from larder.plans.events import EVENT_COLUMNS, activity_problems, extract_event_fields
+from larder.plans.events import EVENT_COLUMNS, checked_activity
 from larder.sources.sinks import BatchLog, DayLog
 from larder.sources.tables import flat_schema
-from larder.streaming.website import QUARANTINE, activity_stream, not_stored
+from larder.streaming.website import QUARANTINE, activity_stream, days_of, new_events
 
 EVENTS = flat_schema(
     "event_id string, session_id string, user_id string, event_timestamp timestamp, "
@@ -37,21 +36,18 @@ class EventIntake:
         self.received = BatchLog(spark, f"{self.root}/received", RECEIVED)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        problem = json_object_problem("event_details")
-        self.quarantine.write(activity_problems(batch), batch_id)
-        events = (extract_event_fields(batch.where(problem.isNull()), "received_at")
-                  .groupBy(*EVENT_COLUMNS).agg(F.min("received_at").alias("received_at"))
-                  .withColumn("event_day", utc_date("event_timestamp")).persist())
+        rows = checked_activity(batch).persist()
         try:
-            days = [row.event_day for row in events.select("event_day").distinct().collect()]
-            stored = self.events.read(days).where(F.col("batch") != batch_id)
-            self.events.write(not_stored(events, stored.select(*EVENT_COLUMNS), EVENT_COLUMNS), batch_id)
+            self.quarantine.write(rows.where("reason IS NOT NULL").select(*QUARANTINE.fieldNames()), batch_id)
+            stored = self.events.read(days_of(rows)).where(F.col("batch") != batch_id)
+            readable = rows.where("reason IS NULL").select(*EVENT_COLUMNS, "received_at").withColumn(
+                "event_day", utc_date("event_timestamp"))
+            self.events.write(new_events(readable, stored, F.min("received_at").alias("received_at")), batch_id)
+            self.received.write(
+                rows.groupBy(utc_date("received_at").alias("received_day")).agg(
+                    F.count("*").alias("rows_received"), F.count("reason").alias("rows_quarantined")), batch_id)
         finally:
-            events.unpersist()
-        self.received.write(
-            batch.groupBy(utc_date("received_at").alias("received_day")).agg(
-                F.count("*").alias("rows_received"), F.count_if(problem.isNotNull()).alias("rows_quarantined")),
-            batch_id)
+            rows.unpersist()
 
     def start(self, raw: DataFrame, available_now: bool = True):
         writer = raw.writeStream.foreachBatch(self.handle).option("checkpointLocation", f"{self.root}/_checkpoint")
