@@ -1,6 +1,7 @@
 """Operators over whole tables against plain Python on small tables made up here."""
 
 import math
+import zlib
 import random
 import re
 from collections import Counter
@@ -117,6 +118,37 @@ def test_word_scores_match_plain_counts(spark, tmp_path, docs, rows):
         assert row["base_score"] == pytest.approx(plain) and row["score"] < 0
 
 
+def test_scores_follow_from_the_word_before_each_word(spark, tmp_path):
+    # Made-up texts; all words begin and end alike, so that only whole words tell one order from another.
+    names = [f"made{at}upword" for at in "qwertyuiopasdfgh"]
+    texts = {at: " ".join(names[at % 3:9 + at % 7]) for at in range(60)} | {60: None, 61: "", 62: "Other\u00a0\u4e2d\n " + names[0]}
+    new = [at for at in range(100, 200) if zlib.crc32(str(at).encode()) % 7 == 2]
+    texts |= {new[0]: " ".join(names[:9]), new[1]: " ".join(names[8::-1]), new[2]: "x" * 2000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r for r in text_scores.document_scores(spark, str(tmp_path)).collect()}
+
+    learned = {at: text for at, text in texts.items() if not got[at]["held_out"]}
+    tree = text_scores.fit_suffix_tree(docs.where(docs["doc_id"].isin(list(learned))))
+    tokens = {at: [None, *words(text), None] for at, text in texts.items()}
+    runs = Counter(tuple(tokens[at][i - n + 1:i + 1]) for at in learned for i in range(1, len(tokens[at]))
+                   for n in (1, 2))
+    total, distinct = (f(n for run, n in runs.items() if len(run) == 1) for f in (sum, lambda its: len(list(its))))
+    for at, its in tokens.items():
+        score = 0.0
+        for i in range(1, len(its)):
+            log_spelled = float(tree([(its[i] or "").encode()])[0])
+            if log_spelled < -300:
+                score = None
+                break
+            p = (runs[(its[i],)] + (distinct + 1) * 10 ** log_spelled) / (total + distinct + 1)
+            p = (runs[tuple(its[i - 1:i + 1])] + text_scores.SMOOTHING * p) / (
+                runs[(its[i - 1],)] + text_scores.SMOOTHING)
+            score += math.log10(p)
+        assert got[at]["score"] == pytest.approx(score) if score is not None else -1e5 < got[at]["score"] < -300
+    assert got[new[0]]["score"] > got[new[1]]["score"] + 5
+
+
 def test_rows_with_a_repeated_or_no_id_are_scored_once_each(spark, tmp_path):
     texts = [(1, "one two three"), (1, "four"), (None, "five six"), (None, None), (2, "seven")]
     spark.createDataFrame(texts, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
