@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import utc_date
-from larder.functions.json import object_field_as_text, parse_json_lenient
+from larder.functions.json import object_fields_as_text, parse_json_lenient
 from larder.functions.text import normalize_key
 from larder.operators.ranking import arg_max_count
 from larder.plans.events import EVENT_COLUMNS
@@ -23,8 +23,7 @@ def searches_and_views(activity: DataFrame) -> DataFrame:
     timed = activity.where("session_id IS NOT NULL AND event_timestamp IS NOT NULL")
     read = timed.withColumn("_details", parse_json_lenient("event_details")).select(
         "event_id", "session_id", "user_id", "event_timestamp",
-        *(object_field_as_text("_details", name, "event_details").alias(name)
-          for name in ("event", "recipe_id", "search_term")))
+        object_fields_as_text("_details", ["event", "recipe_id", "search_term"], "event_details"))
     term = F.nullif(normalize_key("search_term"), F.lit(""))
     return (read.where(F.col("event").isin("search", "view_recipe"))
             .groupBy(*EVENT_COLUMNS).agg(F.min(term).alias("term")))

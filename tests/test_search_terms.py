@@ -5,6 +5,7 @@ import pytest
 
 from larder.plans import search_terms
 from larder.plans.reference_sql import reference_sql
+from larder.sources.tables import read_table
 from tests.oracle import assert_same_rows, data_dir
 
 
@@ -68,3 +69,10 @@ def test_views_belong_to_the_search_before_them(spark):
               "event_details string, received_at timestamp")
     got = sorted(map(tuple, search_terms.search_term_outcomes(activity).collect()))
     assert got == [("apple", 1, 0, None), ("lemon", 3, 3, "10"), ("soup", 1, 0, None)]
+
+
+def test_picking_searches_does_not_parse_the_details_again(spark):
+    activity = read_table(spark, data_dir("odd"), "website_activity")
+    plan = search_terms.searches_and_views(activity)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("variant" in line.lower() for line in filters)
